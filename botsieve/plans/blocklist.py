@@ -137,7 +137,7 @@ det AS (SELECT DISTINCT ON (detection_id) ip, epoch_us(detected_at) AS t FROM ip
 lab AS (SELECT unix_time,
                EXISTS (SELECT 1 FROM det WHERE det.ip = ev.ip AND det.t > ev.unix_time * 1000000 - 600000000
                                            AND det.t <= ev.unix_time * 1000000) AS is_bot FROM ev)
-SELECT to_timestamp(unix_time - ((unix_time % 3600) + 3600) % 3600) AS hour, COUNT(*) AS requests,
+SELECT make_timestamptz(1000000 * (unix_time - ((unix_time % 3600) + 3600) % 3600)) AS hour, COUNT(*) AS requests,
        COUNT(*) FILTER (WHERE is_bot) AS bot_requests,
        (COUNT(*) FILTER (WHERE is_bot)) / COUNT(*) AS bot_share
 FROM lab GROUP BY 1"""

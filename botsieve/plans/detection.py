@@ -39,31 +39,31 @@ event_windows AS (
 )"""
 
 WINDOW_EVENT_TIME_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, to_timestamp(window_start + 600) AS window_end,
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, make_timestamptz(1000000 * (window_start + 600)) AS window_end,
        clicks, views, categories
 FROM event_windows"""
 
 BOT_RULE_SQL = "(clicks + views > 1000 OR clicks // greatest(views, 1) > 5 OR len(categories) > 5)"
 
 FLAGGED_WINDOWS_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, to_timestamp(window_start + 600) AS window_end,
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, make_timestamptz(1000000 * (window_start + 600)) AS window_end,
        clicks, views, categories
 FROM event_windows WHERE """ + BOT_RULE_SQL
 
 RULE_VOLUME_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, clicks + views AS requests
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, clicks + views AS requests
 FROM event_windows WHERE clicks + views > 1000"""
 
 RULE_CLICK_RATIO_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, clicks, views
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, clicks, views
 FROM event_windows WHERE clicks // greatest(views, 1) > 5"""
 
 RULE_CATEGORIES_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, len(categories)::BIGINT AS n_categories
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, len(categories)::BIGINT AS n_categories
 FROM event_windows WHERE len(categories) > 5"""
 
 CLASSIFY_BOTS_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, clicks, views,
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, clicks, views,
        len(categories)::BIGINT AS n_categories,
        clicks + views > 1000 AS by_volume,
        clicks // greatest(views, 1) > 5 AS by_ratio,
@@ -78,7 +78,7 @@ PROJECT_IP_SQL = "WITH" + EVENT_WINDOWS_SQL + """
 SELECT ip FROM event_windows WHERE """ + BOT_RULE_SQL
 
 DISTINCT_BOT_IPS_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, COUNT(*) AS n_windows, to_timestamp(MIN(window_start)) AS first_window_start
+SELECT ip, COUNT(*) AS n_windows, make_timestamptz(1000000 * (MIN(window_start))) AS first_window_start
 FROM event_windows WHERE """ + BOT_RULE_SQL + """
 GROUP BY ip"""
 
@@ -86,7 +86,7 @@ FIRST_DETECTION_PER_IP_SQL = "WITH" + EVENT_WINDOWS_SQL + """,
 first_flag AS (SELECT ip, MIN(window_start) + 600 AS first_flag_end FROM event_windows
                WHERE """ + BOT_RULE_SQL + """ GROUP BY ip),
 first_seen AS (SELECT ip, MIN(unix_time) AS first_seen FROM clean_events GROUP BY ip)
-SELECT f.ip, to_timestamp(s.first_seen) AS first_seen, to_timestamp(f.first_flag_end) AS first_flag_end,
+SELECT f.ip, make_timestamptz(1000000 * (s.first_seen)) AS first_seen, make_timestamptz(1000000 * (f.first_flag_end)) AS first_flag_end,
        f.first_flag_end - s.first_seen AS seconds_to_flag
 FROM first_flag f JOIN first_seen s USING (ip)"""
 
@@ -106,7 +106,7 @@ LEFT JOIN hits USING (rule)
 GROUP BY rules.rule"""
 
 CLICK_RATE_SQL = "WITH" + EVENT_WINDOWS_SQL + """
-SELECT ip, to_timestamp(window_start) AS window_start, clicks, clicks + views AS requests,
+SELECT ip, make_timestamptz(1000000 * (window_start)) AS window_start, clicks, clicks + views AS requests,
        clicks / 10.0 AS clicks_per_minute, clicks / (clicks + views) AS click_share
 FROM event_windows"""
 
