@@ -55,50 +55,50 @@ def single_object(text: Column) -> Column:
     return F.when(single & two, wrapped)
 
 
-def _field(wrapped: Column, name: str) -> Column:
-    return F.try_variant_get(wrapped, f"$[0].{name}", "variant")
+def _text_value(value: Column, kind: Column) -> Column:
+    return F.when(kind == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
-def text_field(wrapped: Column, name: str) -> Column:
-    """The field as text when it is a JSON string, else null."""
-    value = _field(wrapped, name)
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
-
-
-def whole_number_field(wrapped: Column, name: str) -> Column:
-    """The field as a 64-bit whole number (a number, or a string holding one), else null."""
-    value = _field(wrapped, name)
-    kind = F.schema_of_variant(value)
+def _whole_number(value: Column, kind: Column) -> Column:
     as_text = F.try_variant_get(value, "$", "string")
     number = (F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(value, "$", "decimal(38,18)"))
               .when((kind == F.lit("STRING")) & as_text.rlike(_NUMBER_TEXT),
                     as_text.try_cast("decimal(38,18)")))
-    whole = number == F.floor(number)
-    return F.when(whole, number.try_cast("bigint"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
 
+def with_decoded(df: DataFrame, text: Column, number_fields: tuple[str, ...],
+                 text_fields: tuple[str, ...]) -> DataFrame:
+    """Add ``ok`` and the decoded fields (all null when ``ok`` is false).
 
-def decode_fields(text: Column, number_fields: tuple[str, ...], text_fields: tuple[str, ...]) -> Column:
-    """A struct of the decoded fields plus ``ok``; all fields null when ``ok`` is false."""
-    wrapped = single_object(text)
-    fields = {n: whole_number_field(wrapped, n) for n in number_fields}
-    fields.update({n: text_field(wrapped, n) for n in text_fields})
+    The text is parsed once per row: each step below is its own projection, so
+    the parsed variant and each field's value are computed once and reused.
+    """
+    allow_duplicate_keys(df)
+    names = list(number_fields) + list(text_fields)
+    staged = df.withColumn("_obj", single_object(text))
+    staged = staged.select("*", *[F.try_variant_get("_obj", f"$[0].{n}", "variant").alias(f"_v_{n}")
+                                  for n in names])
+    staged = staged.select("*", *[F.schema_of_variant(f"_v_{n}").alias(f"_k_{n}") for n in names])
+    values = [_whole_number(F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_d_{n}") for n in number_fields]
+    values += [_text_value(F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_d_{n}") for n in text_fields]
+    staged = staged.select("*", *values)
     ok = F.lit(True)
-    for value in fields.values():
-        ok = ok & value.isNotNull()
+    for n in names:
+        ok = ok & F.col(f"_d_{n}").isNotNull()
     ok = F.coalesce(ok, F.lit(False))
-    return F.struct(ok.alias("ok"), *[F.when(ok, v).alias(n) for n, v in fields.items()])
+    # The decoded row comes out of a generator: filters on ``ok`` then stay
+    # above it instead of being pushed down and re-evaluating the parse.
+    row = F.struct(ok.alias("ok"), *[F.when(ok, F.col(f"_d_{n}")).alias(n) for n in names])
+    return staged.select(*df.columns, F.inline(F.array(row)))
 
 
 def decode_events(df: DataFrame, text: Column) -> DataFrame:
     """Add ``ok`` and the four event fields (unix_time, category_id, ip, typeID)."""
-    allow_duplicate_keys(df)
-    decoded = decode_fields(text, EVENT_NUMBER_FIELDS, EVENT_TEXT_FIELDS)
-    return df.withColumn("_decoded", decoded).select("*", "_decoded.*").drop("_decoded")
+    return with_decoded(df, text, EVENT_NUMBER_FIELDS, EVENT_TEXT_FIELDS)
 
 
 def decode_partner_lines(df: DataFrame, text: Column) -> DataFrame:
     """Add ``ok`` and the partner fields (type, ip, url, unix_time from event_time)."""
-    allow_duplicate_keys(df)
-    decoded = decode_fields(text, PARTNER_NUMBER_FIELDS, PARTNER_TEXT_FIELDS)
-    return (df.withColumn("_decoded", decoded).select("*", "_decoded.*").drop("_decoded")
-            .withColumnRenamed("event_time", "unix_time"))
+    decoded = with_decoded(df, text, PARTNER_NUMBER_FIELDS, PARTNER_TEXT_FIELDS)
+    return decoded.withColumnRenamed("event_time", "unix_time")
