@@ -46,16 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
     Jobs cut lineage and keep streaming checkpoints under it. It must be set on
-    a cluster; it is only filled in here when a local session left it unset.
+    a cluster; only a local session that left it unset falls back to a folder
+    in the working directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = os.path.join(os.getcwd(), "checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
