@@ -83,7 +83,7 @@ FROM ev WHERE epoch_us(arrival_time) - unix_time * 1000000 > 600000000"""
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """The landed event table with redelivered copies removed: one row per event id,
     nothing else dropped."""
-    return read_table(spark, root, AD_EVENTS).dropDuplicates(["event_id"])
+    return read_table(spark, root, AD_EVENTS).distinct()
 
 
 def action_counters(spark: SparkSession, root: str) -> DataFrame:

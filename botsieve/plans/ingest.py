@@ -88,7 +88,7 @@ def decode_failure_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, PARTNER_LINES).select("file_name", "line_no", "value").dropDuplicates(LINE_KEY)
+    return read_table(spark, root, PARTNER_LINES).select("file_name", "line_no", "value").distinct()
 
 
 def source_json_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, **options) -> Data
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; redelivered copies are identical."""
-    return records.dropDuplicates(RECORD_KEY)
+    """Each (topic, partition, offset) once; redelivered copies are identical rows."""
+    return records.distinct()
 
 
 def payload_text(records: DataFrame) -> DataFrame:

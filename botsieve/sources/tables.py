@@ -2,8 +2,10 @@
 
 All readers take the folder holding the tables as an argument. Every view
 selects only the columns it needs so the Parquet scan prunes the rest, and
-deduplicates on the table's delivery id (copies of one id are identical rows),
-which shuffles on that id: a uniform key, so hot addresses cannot skew it.
+deduplicates on the table's delivery id. Copies of one id are identical rows,
+so deduplication is a ``distinct`` over the selected columns: a hash
+aggregation whose keys include the id, combined map-side and shuffled on a
+key that spreads evenly whatever the addresses.
 """
 
 from __future__ import annotations
@@ -32,11 +34,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def complete_events(raw: DataFrame) -> DataFrame:
-    """Ad events with all four event fields present, each event id once."""
+    """Ad events with all four event fields present, each event id once.
+
+    ``raw`` must include event_id; rows sharing an event id are identical copies.
+    """
     return (raw
             .where(F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
                    & F.col("ip").isNotNull() & F.col("typeID").isNotNull())
-            .dropDuplicates(["event_id"]))
+            .distinct())
 
 
 def events(spark: SparkSession, root: str, columns: list[str] | None = None,
@@ -59,7 +64,7 @@ def detections(spark: SparkSession, root: str) -> DataFrame:
     """The detection log with replayed micro-batches removed (one row per id)."""
     return (read_table(spark, root, IP_DETECTIONS)
             .select("detection_id", "batch_id", "ip", "detected_at", "rule")
-            .dropDuplicates(["detection_id"]))
+            .distinct())
 
 
 def blocklist_rows(spark: SparkSession, root: str, list_name: str | Column | None = None) -> DataFrame:
@@ -77,4 +82,4 @@ def blocklist_rows(spark: SparkSession, root: str, list_name: str | Column | Non
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
     """Partial activity profiles, one row per profile id."""
-    return read_table(spark, root, IP_PROFILES).dropDuplicates(["profile_id"])
+    return read_table(spark, root, IP_PROFILES).distinct()
