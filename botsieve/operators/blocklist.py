@@ -59,7 +59,7 @@ def if_absent_listings(detections: DataFrame, config: DetectionConfig = DEFAULT)
     """
     ttl = config.ttl_seconds * US
     runs = gap_runs(detection_points(detections), ["ip"], "t", ttl, strict=True,
-                    extra=[F.array_sort(F.collect_list("t")).alias("times")])
+                    extra=[F.sort_array(F.collect_list("t")).alias("times")])
     start = F.struct(F.lit(None).cast("bigint").alias("until"), F.array().cast("array<bigint>").alias("starts"))
 
     def step(acc: Column, t: Column) -> Column:

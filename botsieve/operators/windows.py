@@ -23,7 +23,7 @@ def merged_categories(sets: Column | str) -> Column:
     """Aggregate: the sorted union of category arrays (nulls and null elements dropped)."""
     sets = F.col(sets) if isinstance(sets, str) else sets
     merged = F.array_distinct(F.flatten(F.collect_list(sets)))
-    return F.array_sort(F.filter(merged, lambda x: x.isNotNull()))
+    return F.sort_array(F.array_compact(merged))
 
 
 def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,

@@ -100,7 +100,7 @@ def event_timestamp(spark: SparkSession, root: str) -> DataFrame:
 def event_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per ip and second of event time: sorted distinct categories, clicks and views."""
     return (events(spark, root).groupBy("ip", "unix_time")
-            .agg(F.array_sort(F.collect_set("category_id")).alias("categories"),
+            .agg(F.sort_array(F.collect_set("category_id")).alias("categories"),
                  F.sum("clicks").alias("clicks"), F.sum("views").alias("views")))
 
 
@@ -114,7 +114,7 @@ def sum_clicks_views(spark: SparkSession, root: str) -> DataFrame:
 def distinct_categories(spark: SparkSession, root: str) -> DataFrame:
     """The exact sorted set of categories each ip requested, and its size."""
     per = (events(spark, root, counters=False).groupBy("ip")
-           .agg(F.array_sort(F.collect_set("category_id")).alias("categories")))
+           .agg(F.sort_array(F.collect_set("category_id")).alias("categories")))
     return per.select("ip", "categories", F.size("categories").cast("bigint").alias("n_categories"))
 
 

@@ -62,7 +62,7 @@ FROM wins"""
 def clean_categories(categories):
     """A category list as a sorted distinct set without nulls (empty for null)."""
     listed = F.coalesce(categories, F.array().cast("array<bigint>"))
-    return F.array_sort(F.array_distinct(F.filter(listed, lambda x: x.isNotNull())))
+    return F.sort_array(F.array_distinct(F.array_compact(listed)))
 
 
 def profile_elements(df: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def merge_profiles(spark: SparkSession, root: str) -> DataFrame:
     """One merged profile per address across all shards and seconds."""
     elems = profile_elements(profiles(spark, root))
     return (elems.groupBy("ip")
-            .agg(F.array_sort(F.collect_set("category_id")).alias("categories"),
+            .agg(F.sort_array(F.collect_set("category_id")).alias("categories"),
                  F.sum("clicks").alias("clicks"), F.sum("views").alias("views")))
 
 

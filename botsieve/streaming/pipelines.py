@@ -57,7 +57,7 @@ def flagged_windows(events: DataFrame, time_col: str, config: DetectionConfig =
                 F.collect_set("category_id").alias("cats")))
     return (agg.where(is_bot("clicks", "views", F.size("cats"), config))
             .select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "clicks", "views", F.array_sort("cats").alias("categories")))
+                    "clicks", "views", F.sort_array("cats").alias("categories")))
 
 
 def start_event_time_detection(records: DataFrame, detections_path: str, query_name: str = "event_time_detection",
