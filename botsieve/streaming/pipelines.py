@@ -155,3 +155,21 @@ def start_partner_ingest(spark: SparkSession, folder: str, events_path: str, qua
               .foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=DEFAULT.trigger_interval)
     return writer.start()
+
+
+def release_stream(detections: DataFrame, config: DetectionConfig = DEFAULT,
+                   watermark: str = "10 minutes") -> DataFrame:
+    """Streaming: each address's release, emitted once when its run of detections ends.
+
+    A run is a session of detections at most the TTL apart; the session gap is
+    the TTL plus one microsecond so that detections exactly one TTL apart stay
+    in one run. In append mode a session is emitted once the watermark passes
+    its end, i.e. after the release has happened.
+    """
+    gap = f"{config.ttl_seconds * 1_000_000 + 1} microseconds"
+    sessions = (detections.withWatermark("detected_at", watermark)
+                .groupBy("ip", F.session_window("detected_at", gap).alias("run"))
+                .agg(F.max("detected_at").alias("last_detected_at")))
+    return sessions.select(
+        "ip", (F.col("last_detected_at") + F.make_interval(secs=F.lit(config.ttl_seconds))).alias("released_at"),
+        "last_detected_at")

@@ -117,3 +117,25 @@ def test_keyed_history_matches_batch_and_evicts(spark, tmp_dir):
         inside = [r for r in rows if s - 600 <= r[0] <= s]
         clicks = sum(1 for r in inside if r[3] == "click")
         assert got[s] == (clicks, len(inside) - clicks, len({r[1] for r in inside}))
+
+
+def test_release_stream_emits_each_release_once(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "det")
+    times = [0, 300, 700, 1300, 2000]
+    schema = "detection_id bigint, batch_id bigint, ip string, detected_at timestamp, rule string"
+
+    def drop(name, ts, first_id):
+        rows = [(first_id + i, 0, "10.0.0.1", dt.datetime.fromtimestamp(T0 + t, dt.timezone.utc), "ratio")
+                for i, t in enumerate(ts)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+
+    drop("a", times[:3], 0)
+    drop("b", times[3:], 10)
+    drop("c", [9000], 20)   # a later detection moves the watermark past both releases
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    q = (pipelines.release_stream(stream).writeStream.format("memory").queryName("t_releases")
+         .outputMode("append").option("checkpointLocation", os.path.join(tmp_dir, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(r.s - T0 for r in spark.table("t_releases").select(F.unix_seconds("released_at").alias("s")).collect())
+    assert got == [1900, 2600]
