@@ -8,6 +8,7 @@ round toward zero.
 
 from __future__ import annotations
 
+import datetime as dt
 from math import gcd
 
 from pyspark.sql import Column
@@ -50,3 +51,10 @@ def timestamp_micros(ts: Column | str) -> Column:
 
 def micros_to_timestamp(us: Column | str) -> Column:
     return F.timestamp_micros(_col(us))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``YYYY-MM-DD HH:MM:SS`` read as UTC, whatever the session time zone."""
+    when = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    micros = int(when.timestamp()) * 1_000_000 + when.microsecond
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

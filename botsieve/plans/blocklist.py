@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT
-from botsieve.functions.timebuckets import floor_to
+from botsieve.functions.timebuckets import floor_to, utc_instant
 from botsieve.operators import blocklist as bl
 from botsieve.operators.labels import covered_by_listing, label, seconds_to_micros
 from botsieve.sources.tables import blocklist_rows, detections, events
@@ -22,7 +22,7 @@ PERIOD_END = "2024-03-06 00:00:00"
 
 
 def _ts(value: str):
-    return F.to_timestamp(F.lit(value))
+    return utc_instant(value)
 
 
 # Detections once per id, as microseconds.
