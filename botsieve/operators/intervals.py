@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.functions.timebuckets import floor_to
+from botsieve.session import cut_lineage
 
 NO_END = 9223372036854775807  # stands for an interval that never ends
 HOUR_US = 3_600_000_000
@@ -33,37 +34,50 @@ def interval_groups(df: DataFrame, keys: list[str], start: str, end: str,
     """Add ``group_start``: the start of the merged group holding each interval.
 
     Rows must have a non-null ``start``; a null ``end`` is unbounded.
-    """
-    end_or_max = F.coalesce(F.col(end), F.lit(NO_END))
-    rows = (df.withColumn("_b", floor_to(start, bucket))
-            .withColumn("_e", end_or_max))
-    key_cols = [F.col(k) for k in keys]
 
-    # latest end over earlier buckets of the key
-    per_bucket = rows.groupBy(*key_cols, "_b").agg(F.max("_e").alias("_bmax"))
-    by_bucket = Window.partitionBy(*key_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*key_cols, "_b", F.max("_bmax").over(by_bucket).alias("_carry_end"))
+    One window pass per (key, bucket) finds, for every interval, the latest
+    end before it in its bucket and whether it opens a group locally. The
+    per-bucket summary drawn from that pass -- the bucket's latest end and its
+    last local opening -- is scanned per key to give each bucket the latest end
+    of earlier buckets and the group still open when it starts. An interval
+    opens a group when it starts after both; the bucket's last local opening
+    is a real one exactly when it starts after the carried end, so the summary
+    does not depend on the carry.
+
+    The summary and the main pass both read the input, so it is first
+    checkpointed to the shared checkpoint folder: upstream work (scans,
+    deduplication, pre-aggregation) runs once and the lineage is cut. Callers
+    pass pre-aggregated inputs -- distinct detection times, hot windows,
+    per-bucket activity -- so what is written is small next to the event table.
+    """
+    def after(s_col, prior):
+        return (s_col > prior) if touching else (s_col >= prior)
 
+    key_cols = [F.col(k) for k in keys]
+    rows = cut_lineage(df.withColumn("_b", floor_to(start, bucket))
+                       .withColumn("_e", F.coalesce(F.col(end), F.lit(NO_END))))
     in_bucket = Window.partitionBy(*key_cols, "_b").orderBy(F.col(start), F.col("_e"))
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (rows.join(carried, keys + ["_b"])
-               .withColumn("_prior_end", F.greatest(F.col("_carry_end"), F.max("_e").over(before))))
-    if touching:
-        opens = F.col("_prior_end").isNull() | (F.col(start) > F.col("_prior_end"))
-    else:
-        opens = F.col("_prior_end").isNull() | (F.col(start) >= F.col("_prior_end"))
+    local = (rows.withColumn("_local_prior", F.max("_e").over(before))
+             .withColumn("_local_open", F.col("_local_prior").isNull() | after(F.col(start), F.col("_local_prior"))))
+
+    summary = (local.groupBy(*key_cols, "_b")
+               .agg(F.max("_e").alias("_bmax"),
+                    F.max(F.when(F.col("_local_open"), F.col(start))).alias("_last_local_open")))
+    earlier = Window.partitionBy(*key_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry_end", F.max("_bmax").over(earlier))
+    real_last_open = F.when(F.col("_carry_end").isNull() | after(F.col("_last_local_open"), F.col("_carry_end")),
+                            F.col("_last_local_open"))
+    summary = (summary.withColumn("_real_last_open", real_last_open)
+               .select(*key_cols, "_b", "_carry_end",
+                       F.last("_real_last_open", ignorenulls=True).over(earlier).alias("_inherited")))
+
+    joined = local.join(summary, keys + ["_b"])
+    opens = F.col("_local_open") & (F.col("_carry_end").isNull() | after(F.col(start), F.col("_carry_end")))
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    scanned = (scanned.withColumn("_opens", opens)
-               .withColumn("_local_group", F.last(F.when(F.col("_opens"), F.col(start)), ignorenulls=True).over(upto)))
-
-    # groups still open when a bucket starts began in an earlier bucket
-    last_open = scanned.groupBy(*key_cols, "_b").agg(F.max(F.when(F.col("_opens"), F.col(start))).alias("_bopen"))
-    open_before = Window.partitionBy(*key_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = last_open.select(*key_cols, "_b",
-                                 F.last("_bopen", ignorenulls=True).over(open_before).alias("_inherited"))
-    out = (scanned.join(inherited, keys + ["_b"])
-           .withColumn("group_start", F.coalesce(F.col("_local_group"), F.col("_inherited"))))
-    return out.drop("_b", "_e", "_carry_end", "_prior_end", "_opens", "_local_group", "_inherited")
+    out = joined.withColumn("group_start", F.coalesce(
+        F.last(F.when(opens, F.col(start)), ignorenulls=True).over(upto), F.col("_inherited")))
+    return out.drop("_b", "_e", "_local_prior", "_local_open", "_carry_end", "_inherited")
 
 
 def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str,

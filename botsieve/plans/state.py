@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from botsieve.config import DEFAULT
 from botsieve.functions.timebuckets import floor_to
 from botsieve.operators.detection import flagged
-from botsieve.operators.intervals import gap_runs
+from botsieve.operators.intervals import interval_groups
 from botsieve.operators.windows import arrival_time_profiles, event_time_profiles
 from botsieve.plans.ingest import _kafka_events_with_counters
 from botsieve.sources.tables import events
@@ -31,14 +31,26 @@ MINUTE_US = 60_000_000
 def state_timeout(spark: SparkSession, root: str) -> DataFrame:
     """Lifetimes of each address's keyed state under a 10-minute idle timeout:
     ip, state_created (first event), last_event, state_evicted_at (last event
-    + 600 s), events held over the lifetime."""
+    + 600 s), events held over the lifetime.
+
+    Any two seconds inside one aligned 600 s bucket are less than 600 s apart,
+    so each (ip, bucket) collapses exactly to its first and last second before
+    the runs are formed: the run scan sees at most one row per address and
+    10 minutes, however busy the address.
+    """
+    idle = DEFAULT.window_seconds
     ev = events(spark, root, counters=False)
-    per_second = ev.groupBy("ip", "unix_time").agg(F.count(F.lit(1)).alias("n"))
-    runs = gap_runs(per_second, ["ip"], "unix_time", DEFAULT.window_seconds, bucket=3600, strict=True,
-                    extra=[F.sum("n").alias("events")])
+    buckets = (ev.groupBy("ip", floor_to("unix_time", idle).alias("b"))
+               .agg(F.min("unix_time").alias("first_t"), F.max("unix_time").alias("last_t"),
+                    F.count(F.lit(1)).alias("n")))
+    spans = buckets.withColumn("until", F.col("last_t") + F.lit(idle))
+    grouped = interval_groups(spans, ["ip"], "first_t", "until", bucket=3600 * 6, touching=False)
+    runs = (grouped.groupBy("ip", "group_start")
+            .agg(F.min("first_t").alias("run_start"), F.max("last_t").alias("run_end"),
+                 F.sum("n").alias("events")))
     return runs.select("ip", F.timestamp_seconds("run_start").alias("state_created"),
                        F.timestamp_seconds("run_end").alias("last_event"),
-                       F.timestamp_seconds(F.col("run_end") + F.lit(DEFAULT.window_seconds)).alias("state_evicted_at"),
+                       F.timestamp_seconds(F.col("run_end") + F.lit(idle)).alias("state_evicted_at"),
                        F.col("events").cast("bigint").alias("events"))
 
 

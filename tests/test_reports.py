@@ -103,3 +103,23 @@ def test_watermark_drops_only_late_events(spark, sf0001):
     assert kept.count() > 0
     total_kept = kept.agg(F.sum("clicks") + F.sum("views")).collect()[0][0]
     assert total_kept <= every.agg(F.sum("requests")).collect()[0][0] * 10
+
+
+def test_state_timeout_matches_brute_force(spark, sf0001):
+    got = sorted((r.ip, r.a, r.b, r.events) for r in state.state_timeout(spark, sf0001).select(
+        "ip", F.unix_seconds("state_created").alias("a"), F.unix_seconds("last_event").alias("b"), "events").collect())
+    ev = events.action_counters(spark, sf0001).select("ip", "unix_time").collect()
+    by_ip = {}
+    for r in ev:
+        by_ip.setdefault(r.ip, []).append(r.unix_time)
+    want = []
+    for ip, ts in by_ip.items():
+        ts.sort()
+        start, prev, n = ts[0], ts[0], 0
+        for t in ts:
+            if t - prev >= 600:
+                want.append((ip, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.append((ip, start, prev, n))
+    assert got == sorted(want)
