@@ -54,9 +54,11 @@ def interval_groups(df: DataFrame, keys: list[str], start: str, end: str,
         return (s_col > prior) if touching else (s_col >= prior)
 
     key_cols = [F.col(k) for k in keys]
+    # the row id makes the order total: both passes must see equal intervals in one order
     rows = cut_lineage(df.withColumn("_b", floor_to(start, bucket))
-                       .withColumn("_e", F.coalesce(F.col(end), F.lit(NO_END))))
-    in_bucket = Window.partitionBy(*key_cols, "_b").orderBy(F.col(start), F.col("_e"))
+                       .withColumn("_e", F.coalesce(F.col(end), F.lit(NO_END)))
+                       .withColumn("_rid", F.monotonically_increasing_id()), "intervals")
+    in_bucket = Window.partitionBy(*key_cols, "_b").orderBy(F.col(start), F.col("_e"), F.col("_rid"))
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     local = (rows.withColumn("_local_prior", F.max("_e").over(before))
              .withColumn("_local_open", F.col("_local_prior").isNull() | after(F.col(start), F.col("_local_prior"))))
@@ -77,7 +79,7 @@ def interval_groups(df: DataFrame, keys: list[str], start: str, end: str,
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
     out = joined.withColumn("group_start", F.coalesce(
         F.last(F.when(opens, F.col(start)), ignorenulls=True).over(upto), F.col("_inherited")))
-    return out.drop("_b", "_e", "_local_prior", "_local_open", "_carry_end", "_inherited")
+    return out.drop("_b", "_e", "_rid", "_local_prior", "_local_open", "_carry_end", "_inherited")
 
 
 def merge_intervals(df: DataFrame, keys: list[str], start: str, end: str,

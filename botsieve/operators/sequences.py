@@ -7,6 +7,10 @@ instead and fetch what a bucket needs from the buckets before it:
 * ``with_previous`` -- each row's predecessor in (time, tiebreak) order: the
   previous row in its bucket, or for a bucket's first row the last row of the
   address's previous non-empty bucket (from a per-bucket summary).
+* ``with_recent_previous`` -- the same when only predecessors at most
+  ``max_gap`` earlier matter: rows in the last ``max_gap`` of a bucket are also
+  copied into the next bucket, so one pass per bucket finds them, with no
+  summary and no join.
 * ``trailing_range`` -- aggregates over the rows of the preceding ``span``
   (closed range [t - span, t]): rows are copied into the following bucket
   when they lie within ``span`` of it, so each bucket holds its own rows plus
@@ -60,3 +64,28 @@ def trailing_range(df: DataFrame, key: str, time_col: str, span: int, bucket: in
              .rangeBetween(-span, 0))
     out = copies.select("*", *[agg.over(frame).alias(name) for name, agg in aggregates.items()])
     return out.where(F.col("_b") == F.col("_own_b")).drop("_b", "_own_b")
+
+
+def with_recent_previous(df: DataFrame, key: str, time_col: str, tiebreak: str, value_cols: list[str],
+                         max_gap: int, bucket: int) -> DataFrame:
+    """Add ``prev_<time_col>`` and ``prev_<value>`` for each row whose predecessor
+    (in (time, tiebreak) order within ``key``) is at most ``max_gap`` earlier;
+    both are null otherwise. ``bucket`` must exceed ``max_gap``.
+
+    A predecessor within ``max_gap`` lies in the row's own bucket or in the last
+    ``max_gap`` of the bucket before, and those rows are copied forward. Only
+    a bucket's own rows are emitted.
+    """
+    if bucket <= max_gap:
+        raise ValueError("bucket must be wider than max_gap")
+    own = floor_to(time_col, bucket)
+    nxt = floor_to(F.col(time_col) + F.lit(max_gap), bucket)
+    copies = df.select("*", own.alias("_own_b"), F.explode(F.array_distinct(F.array(own, nxt))).alias("_b"))
+    order = Window.partitionBy(key, "_b").orderBy(time_col, tiebreak)
+    prev_cols = [time_col] + value_cols
+    out = copies.select("*", *[F.lag(c).over(order).alias(f"prev_{c}") for c in prev_cols])
+    recent = F.col(f"prev_{time_col}").isNotNull() & (F.col(time_col) - F.col(f"prev_{time_col}") <= F.lit(max_gap))
+    out = out.where(F.col("_b") == F.col("_own_b"))
+    for c in prev_cols:
+        out = out.withColumn(f"prev_{c}", F.when(recent, F.col(f"prev_{c}")))
+    return out.drop("_b", "_own_b")

@@ -17,7 +17,7 @@ from botsieve.functions.rules import is_bot
 from botsieve.functions.timebuckets import floor_to, window_starts_of_pane
 from botsieve.operators.intervals import gap_runs
 from botsieve.operators.reports import top_k
-from botsieve.operators.sequences import trailing_range, with_previous
+from botsieve.operators.sequences import trailing_range, with_recent_previous
 from botsieve.sources.tables import events
 
 HOUR = 3600
@@ -121,10 +121,9 @@ def detect_bots_request_rate(spark: SparkSession, root: str) -> DataFrame:
 def transition_pairs(ev: DataFrame, max_gap: int = DEFAULT.window_seconds) -> DataFrame:
     """Consecutive events of each address at most ``max_gap`` seconds apart:
     ip, unix_time (of the later event), from_category, to_category."""
-    ordered = with_previous(ev.select("ip", "unix_time", "event_id", "category_id"),
-                            "ip", "unix_time", "event_id", ["category_id"], bucket=HOUR)
-    return (ordered.where(F.col("prev_unix_time").isNotNull()
-                          & (F.col("unix_time") - F.col("prev_unix_time") <= F.lit(max_gap)))
+    ordered = with_recent_previous(ev.select("ip", "unix_time", "event_id", "category_id"),
+                                   "ip", "unix_time", "event_id", ["category_id"], max_gap, bucket=HOUR)
+    return (ordered.where(F.col("prev_unix_time").isNotNull())
             .select("ip", "unix_time", F.col("prev_category_id").alias("from_category"),
                     F.col("category_id").alias("to_category")))
 

@@ -63,7 +63,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (to the shared checkpoint folder) and return it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back, cutting the lineage.
+
+    A written table is used rather than ``Dataset.checkpoint``: a checkpointed
+    plan keeps the partitioning its physical plan claimed before adaptive
+    execution coalesced the partitions, and a later join may then skip a
+    shuffle it needs. A plain Parquet scan claims no partitioning.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -44,6 +44,15 @@ def test_merge_intervals_matches_brute_force(spark, seed):
     assert got == want
 
 
+def test_merge_with_repeated_intervals_across_buckets(spark):
+    rows = [("k", 0, 50), ("k", 500, 560), ("k", 500, 560), ("k", 500, 560), ("k", 530, 600), ("k", 900, None),
+            ("k", 900, None), ("k", 950, 960)]
+    df = spark.createDataFrame(rows, "k string, s bigint, e bigint")
+    for _ in range(3):
+        got = sorted((r.s, r.e) for r in merge_intervals(df.repartition(3), ["k"], "s", "e", bucket=100).collect())
+        assert got == [(0, 50), (500, 600), (900, None)]
+
+
 def test_gap_runs_strict_and_touching(spark):
     df = spark.createDataFrame([("x", t) for t in [0, 10, 20, 35, 45, 100]], "k string, t bigint")
     touching = sorted((r.run_start, r.run_end) for r in gap_runs(df, ["k"], "t", 10, bucket=7).collect())
@@ -108,3 +117,21 @@ def test_trailing_range_matches_brute_force(spark):
     assert len(got) == len(rows)
     for _, t, _ in rows:
         assert got[t] == sum(n for _, u, n in rows if t - 30 <= u <= t)
+
+
+def test_with_recent_previous_matches_brute_force(spark):
+    from botsieve.operators.sequences import with_recent_previous
+    rnd = random.Random(5)
+    rows = [("p", rnd.randint(0, 400), i, rnd.randint(1, 5)) for i in range(200)]
+    rows += [("q", rnd.choice([0, 100, 350]), 1000 + i, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "ip string, t bigint, id bigint, c bigint")
+    got = {(r.ip, r.id): (r.prev_t, r.prev_c) for r in
+           with_recent_previous(df, "ip", "t", "id", ["c"], max_gap=20, bucket=47).collect()}
+    assert len(got) == len(rows)
+    for key in ["p", "q"]:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        prev = None
+        for r in ordered:
+            want = (prev[1], prev[3]) if prev is not None and r[1] - prev[1] <= 20 else (None, None)
+            assert got[(key, r[2])] == want
+            prev = r
