@@ -173,3 +173,30 @@ def release_stream(detections: DataFrame, config: DetectionConfig = DEFAULT,
     return sessions.select(
         "ip", (F.col("last_detected_at") + F.make_interval(secs=F.lit(config.ttl_seconds))).alias("released_at"),
         "last_detected_at")
+
+
+def rate_listing_stream(events: DataFrame, config: DetectionConfig = DEFAULT,
+                        watermark: str = "10 minutes") -> DataFrame:
+    """Streaming request-rate listings: hot 10-second windows (more than the rate
+    limit of events) chained into listings that close after 600 quiet seconds.
+
+    The first aggregation counts events per (ip, 10-second window sliding by one
+    second); its hot windows are placed at their end and grouped into sessions
+    with a gap of the TTL, so hot windows less than the TTL apart share a
+    listing. In append mode each listing is emitted once, when the watermark
+    passes its release: ip, listed_at (end of the first hot window),
+    released_at (end of the last plus the TTL) and n_windows.
+    """
+    timed = events.withColumn("event_time", F.timestamp_seconds("unix_time")).withWatermark("event_time", watermark)
+    window = F.window("event_time", f"{config.rate_seconds} seconds", "1 second")
+    hot = (timed.groupBy("ip", window.alias("w")).agg(F.count(F.lit(1)).alias("requests"))
+           .where(F.col("requests") > F.lit(config.rate_limit))
+           .select("ip", F.window_time("w").alias("hot_time")))
+    sessions = (hot.groupBy("ip", F.session_window("hot_time", f"{config.ttl_seconds} seconds"))
+                .agg(F.min("hot_time").alias("first_hot"), F.max("hot_time").alias("last_hot"),
+                     F.count(F.lit(1)).alias("n_windows")))
+    one_micro = F.make_interval(secs=F.lit(0.000001))
+    return sessions.select(
+        "ip", (F.col("first_hot") + one_micro).alias("listed_at"),
+        (F.col("last_hot") + one_micro + F.make_interval(secs=F.lit(config.ttl_seconds))).alias("released_at"),
+        "n_windows")

@@ -139,3 +139,46 @@ def test_release_stream_emits_each_release_once(spark, tmp_dir):
     q.awaitTermination()
     got = sorted(r.s - T0 for r in spark.table("t_releases").select(F.unix_seconds("released_at").alias("s")).collect())
     assert got == [1900, 2600]
+
+
+def test_rate_listing_stream_matches_batch_rule(spark, tmp_dir):
+    from botsieve.streaming.pipelines import rate_listing_stream
+    src = os.path.join(tmp_dir, "src")
+    burst = [(T0 + 100 + i % 8, 1000, "9.9.9.9", "view") for i in range(25)]        # one burst
+    later = [(T0 + 650 + i % 5, 1000, "9.9.9.9", "view") for i in range(22)]        # within 600 s: same listing
+    apart = [(T0 + 2000 + i % 3, 1000, "9.9.9.9", "view") for i in range(30)]       # a new listing
+    quiet = [(T0 + 100 + 20 * i, 1000, "8.8.8.8", "view") for i in range(30)]       # never hot
+    _drop(spark, src, "a", burst + quiet)
+    _drop(spark, src, "b", later, start_offset=100)
+    _drop(spark, src, "c", apart, start_offset=200)
+    _drop(spark, src, "d", [(T0 + 9000, 1000, "1.1.1.1", "view")], start_offset=300)
+    events = with_counters(pipelines.decoded_record_stream(_stream(spark, src)).where("ok"))
+    q = (rate_listing_stream(events).writeStream.format("memory").queryName("t_rate").outputMode("append")
+         .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.ip, r.a - T0, r.b - T0, r.n) for r in spark.table("t_rate").select(
+        "ip", F.unix_seconds("listed_at").alias("a"), F.unix_seconds("released_at").alias("b"),
+        F.col("n_windows").alias("n")).collect())
+    # batch definition on the same events
+    every = burst + later + apart + quiet + [(T0 + 9000, 1000, "1.1.1.1", "view")]
+    per_second = {}
+    for t, _, ip, _ in every:
+        per_second[(ip, t)] = per_second.get((ip, t), 0) + 1
+    hot_ends = {}
+    for (ip, t) in per_second:
+        for w in range(t - 9, t + 1):
+            n = sum(per_second.get((ip, u), 0) for u in range(w, w + 10))
+            if n > 20:
+                hot_ends.setdefault(ip, set()).add(w + 10)
+    want = []
+    for ip, ends in hot_ends.items():
+        ends = sorted(ends)
+        first = prev = ends[0]
+        count = 0
+        for e in ends:
+            if e - prev >= 600:
+                want.append((ip, first - T0, prev + 600 - T0, count))
+                first, count = e, 0
+            prev, count = e, count + 1
+        want.append((ip, first - T0, prev + 600 - T0, count))
+    assert got == sorted(want)
