@@ -87,5 +87,6 @@ def arrival_time_profiles(events: DataFrame, config: DetectionConfig = DEFAULT)
 def millisecond_profiles(events: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
     """Per ip and window when unix_time is read as milliseconds, as a reader that
     takes epoch numbers for milliseconds places events."""
-    return micros_profiles(events.withColumn("time_us", F.col("unix_time") * F.lit(1000)),
+    time_us = F.try_multiply(F.col("unix_time"), F.lit(1000).cast("bigint"))
+    return micros_profiles(events.withColumn("time_us", time_us).where(F.col("time_us").isNotNull()),
                            "time_us", config)

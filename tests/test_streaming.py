@@ -182,3 +182,19 @@ def test_rate_listing_stream_matches_batch_rule(spark, tmp_dir):
             prev, count = e, count + 1
         want.append((ip, first - T0, prev + 600 - T0, count))
     assert got == sorted(want)
+
+
+def test_arrival_time_detection_lists_once_and_prints(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "src")
+    # a made-up address that clicks only: flagged by the ratio rule
+    clicker = [(T0 + i, 1000, "172.20.0.9", "click") for i in range(0, 60, 5)]
+    _drop(spark, src, "a", clicker + [(T0 + 3, 1000, "172.10.0.1", "view")])
+    _drop(spark, src, "b", [(T0 + 4000, 1000, "10.9.9.9", "view")], start_offset=100)
+    path = os.path.join(tmp_dir, "blocklist")
+    queries = pipelines.start_arrival_time_detection(_stream(spark, src), path, query_name="t_arrival",
+                                                     available_now=True, checkpoint=os.path.join(tmp_dir, "ck"))
+    for q in queries:
+        q.awaitTermination()
+    listed = spark.read.parquet(path)
+    assert [r.ip for r in listed.select("ip").distinct().collect()] == ["172.20.0.9"]
+    assert listed.where(F.col("expires_at") <= F.col("listed_at")).count() == 0
