@@ -198,3 +198,30 @@ def test_arrival_time_detection_lists_once_and_prints(spark, tmp_dir):
     listed = spark.read.parquet(path)
     assert [r.ip for r in listed.select("ip").distinct().collect()] == ["172.20.0.9"]
     assert listed.where(F.col("expires_at") <= F.col("listed_at")).count() == 0
+
+
+def test_transition_stream_matches_batch_pairs(spark, tmp_dir):
+    from botsieve.streaming.state import transition_stream
+    src = os.path.join(tmp_dir, "src")
+    # made-up traffic of two addresses, partly out of order across files
+    a = [(T0 + t, 1000 + t % 4, "7.7.7.7", "view") for t in (0, 30, 30, 90, 800, 820, 1500)]
+    b = [(T0 + t, 1100 + t % 3, "6.6.6.6", "click") for t in (10, 20, 700)]
+    _drop(spark, src, "a", a[:4] + b[:2])
+    _drop(spark, src, "b", a[4:] + b[2:], start_offset=100)
+    _drop(spark, src, "c", [(T0 + 20000, 1, "1.1.1.1", "view")], start_offset=200)
+    decoded = pipelines.decoded_record_stream(_stream(spark, src)).where("ok").withColumn("event_id", F.col("offset"))
+    q = (transition_stream(decoded).writeStream.format("memory").queryName("t_pairs").outputMode("append")
+         .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.ip, r.unix_time - T0, r.from_category, r.to_category) for r in spark.table("t_pairs").collect())
+    offsets = {}
+    for name, rows, first in (("a", a[:4] + b[:2], 0), ("b", a[4:] + b[2:], 100)):
+        for i, r in enumerate(rows):
+            offsets[(r[2], r[0], i + first)] = r
+    want = []
+    for ip in ("7.7.7.7", "6.6.6.6"):
+        seq = sorted((t, oid, r[1]) for (ipx, t, oid), r in offsets.items() if ipx == ip)
+        for (t0, _, c0), (t1, _, c1) in zip(seq, seq[1:]):
+            if t1 - t0 <= 600:
+                want.append((ip, t1 - T0, c0, c1))
+    assert got == sorted(want)
