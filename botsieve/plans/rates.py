@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT
@@ -120,12 +120,29 @@ def detect_bots_request_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def transition_pairs(ev: DataFrame, max_gap: int = DEFAULT.window_seconds) -> DataFrame:
     """Consecutive events of each address at most ``max_gap`` seconds apart:
-    ip, unix_time (of the later event), from_category, to_category."""
-    ordered = with_recent_previous(ev.select("ip", "unix_time", "event_id", "category_id"),
-                                   "ip", "unix_time", "event_id", ["category_id"], max_gap, bucket=HOUR)
-    return (ordered.where(F.col("prev_unix_time").isNotNull())
-            .select("ip", "unix_time", F.col("prev_category_id").alias("from_category"),
-                    F.col("category_id").alias("to_category")))
+    ip, unix_time (of the later event), from_category, to_category.
+
+    Times are whole seconds, so the order (unix_time, event_id) splits in two:
+    moves inside one second come from a lag over (ip, second) ordered by event
+    id; moves between seconds link the last event of the previous active
+    second to the first of the next, found on one summary row per (ip,
+    second). Neither step holds more than one address's events of one second,
+    or one address's active seconds of an hour, in a task.
+    """
+    in_second = Window.partitionBy("ip", "unix_time").orderBy("event_id")
+    ordered = ev.select("ip", "unix_time", "event_id", "category_id",
+                        F.lag("category_id").over(in_second).alias("_prev_c"))
+    inner = (ordered.where(F.col("_prev_c").isNotNull())
+             .select("ip", "unix_time", F.col("_prev_c").alias("from_category"),
+                     F.col("category_id").alias("to_category")))
+    seconds = (ev.groupBy("ip", "unix_time")
+               .agg(F.min_by("category_id", "event_id").alias("first_c"),
+                    F.max_by("category_id", "event_id").alias("last_c")))
+    linked = with_recent_previous(seconds, "ip", "unix_time", "unix_time", ["last_c"], max_gap, bucket=HOUR)
+    across = (linked.where(F.col("prev_unix_time").isNotNull())
+              .select("ip", "unix_time", F.col("prev_last_c").alias("from_category"),
+                      F.col("first_c").alias("to_category")))
+    return inner.unionByName(across)
 
 
 def transitions(spark: SparkSession, root: str) -> DataFrame:
