@@ -1,4 +1,4 @@
-"""Action counters and event-time conversion.
+"""Action counters.
 
 Exactly ``"click"`` is a click; every other action, including ``"Click"``,
 ``" click"`` and the empty string, counts as a view.
@@ -25,15 +25,3 @@ def with_counters(df: DataFrame, action: str = "typeID") -> DataFrame:
     """Add ``clicks`` (1 for a click, else 0) and ``views`` (1 - clicks)."""
     clicks = click_count(action)
     return df.withColumn("clicks", clicks).withColumn("views", F.lit(1).cast("bigint") - F.col("clicks"))
-
-
-def seconds_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds to an instant, whatever the magnitude (milliseconds stay seconds)."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(seconds)
-
-
-def millis_to_timestamp(millis: Column | str) -> Column:
-    """Epoch milliseconds to an instant: how a number read as milliseconds is placed."""
-    millis = F.col(millis) if isinstance(millis, str) else millis
-    return F.timestamp_millis(millis)

@@ -45,14 +45,6 @@ def window_starts(t: Column | str, size: int, slide: int) -> Column:
     return window_starts_of_pane(t, 1, size, slide)
 
 
-def timestamp_micros(ts: Column | str) -> Column:
-    return F.unix_micros(_col(ts))
-
-
-def micros_to_timestamp(us: Column | str) -> Column:
-    return F.timestamp_micros(_col(us))
-
-
 def utc_instant(text: str) -> Column:
     """A timestamp literal for ``YYYY-MM-DD HH:MM:SS`` read as UTC, whatever the session time zone."""
     when = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

@@ -32,6 +32,11 @@ SOURCE_KAFKA_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset") "key", "value", topic, "partition", "offset", "timestamp", timestampType
 FROM kafka_records"""
 
+# Key and value bytes as UTF-8 text (the landed bytes are valid UTF-8).
+CAST_PAYLOAD_SQL = """
+SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode("key") AS key_text, decode("value") AS value_text
+FROM kafka_records"""
+
 SOURCE_JSON_LINES_SQL = """
 SELECT DISTINCT ON (file_name, line_no) file_name, line_no, "value" FROM partner_lines"""
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from botsieve.functions.decode import decode_events, utf8_text
 
 TOPIC = "ad-events"
-RECORD_KEY = ["topic", "partition", "offset"]
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
