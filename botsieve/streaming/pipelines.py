@@ -63,8 +63,10 @@ def flagged_windows(events: DataFrame, time_col: str, config: DetectionConfig =
 def start_event_time_detection(records: DataFrame, detections_path: str, query_name: str = "event_time_detection",
                                config: DetectionConfig = DEFAULT, output_mode: str = "update",
                                watermark: str | None = DEFAULT.watermark_delay,
-                               available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
-    """Read topic records, detect by event time, append detections every trigger.
+                               available_now: bool = False, checkpoint: str | None = None,
+                               blocklist_path: str | None = None) -> StreamingQuery:
+    """Read topic records, detect by event time, append detections every trigger and,
+    when ``blocklist_path`` is given, upsert flagged addresses with a restarting TTL.
 
     Update mode judges windows as they fill (an address is listed within a
     trigger of crossing a threshold); append mode waits for the watermark and
@@ -75,7 +77,8 @@ def start_event_time_detection(records: DataFrame, detections_path: str, query_n
     flagged = flagged_windows(events, "event_time", config, watermark)
     writer = (flagged.writeStream.queryName(query_name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_for(records.sparkSession, query_name, checkpoint))
-              .foreachBatch(DetectionLogSink(detections_path, update_mode=output_mode == "update")))
+              .foreachBatch(DetectionLogSink(detections_path, update_mode=output_mode == "update",
+                                             blocklist_path=blocklist_path, config=config)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=config.trigger_interval)
     return writer.start()
 

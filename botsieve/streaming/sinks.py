@@ -9,8 +9,7 @@ and anything derived from the stored rows (listings) is derived again.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +24,69 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_stored(spark, path: str, schema: str) -> DataFrame:
-    """The stored table, or an empty one with ``schema`` before the first batch."""
-    if os.path.exists(path) and any(n.startswith("batch_id=") for n in os.listdir(path)):
-        return spark.read.parquet(path)
+    """The stored table, or an empty one with ``schema`` before the first batch.
+
+    The table is read through Spark, so ``path`` may be on any file system the
+    cluster mounts; a missing or still empty table reads as no rows.
+    """
+    try:
+        stored = spark.read.parquet(path)
+        if "batch_id" in stored.columns:
+            return stored
+    except AnalysisException:
+        pass
     return spark.createDataFrame([], schema + ", batch_id bigint")
 
 
 class DetectionLogSink:
-    """Appends flagged windows of each micro-batch to a detection log.
+    """Appends flagged windows of each micro-batch to a detection log, and when a
+    blocklist path is given also upserts the flagged addresses into it.
 
     ``detected_at`` is the window end in append mode (final windows) and the
     batch's processing time in update mode, where a window is judged before
     it closes. The refresh-policy blocklist is derived from this log.
     """
 
-    def __init__(self, path: str, update_mode: bool = True):
+    def __init__(self, path: str, update_mode: bool = True, blocklist_path: str | None = None,
+                 config: DetectionConfig = DEFAULT):
         self.path = path
         self.update_mode = update_mode
+        self.blocklist = RefreshBlocklistSink(blocklist_path, config) if blocklist_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         detected_at = F.current_timestamp() if self.update_mode else F.col("window_end")
         rows = batch.select("ip", detected_at.alias("detected_at"), "window_start", "window_end")
         write_batch(rows, self.path, batch_id)
+        if self.blocklist is not None:
+            self.blocklist(batch, batch_id)
+
+
+class RefreshBlocklistSink:
+    """Upserts flagged addresses into a blocklist whose TTL restarts on every write.
+
+    Each batch writes, per flagged address, one row from the start of its live
+    listing (or now, when it has none) to now + TTL. Rows of one listing
+    overlap, so compacting the table gives one row per listing; an address is
+    listed at an instant exactly when some row covers it. Live listings are read
+    without the batch being written, so a replay writes the same rows.
+    """
+
+    def __init__(self, path: str, config: DetectionConfig = DEFAULT, now=None):
+        self.path = path
+        self.config = config
+        self.now = now
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        now = F.lit(self.now).cast("timestamp") if self.now is not None else F.current_timestamp()
+        stored = read_stored(spark, self.path, "ip string, listed_at timestamp, expires_at timestamp")
+        live = (stored.where((F.col("batch_id") != F.lit(batch_id)) & (F.col("listed_at") <= now)
+                             & (now <= F.col("expires_at")))
+                .groupBy("ip").agg(F.min("listed_at").alias("since")))
+        flagged = batch.select("ip").distinct().join(live, "ip", "left")
+        rows = flagged.select("ip", F.coalesce("since", now).alias("listed_at"),
+                              (now + F.make_interval(secs=F.lit(self.config.ttl_seconds))).alias("expires_at"))
+        write_batch(rows, self.path, batch_id)
 
 
 class InsertIfAbsentSink:

@@ -225,3 +225,19 @@ def test_transition_stream_matches_batch_pairs(spark, tmp_dir):
             if t1 - t0 <= 600:
                 want.append((ip, t1 - T0, c0, c1))
     assert got == sorted(want)
+
+
+def test_refresh_blocklist_sink_restarts_ttl_and_replays_cleanly(spark, tmp_dir):
+    from botsieve.streaming.sinks import RefreshBlocklistSink
+    path = os.path.join(tmp_dir, "refresh")
+    batch = spark.createDataFrame([("1.1.1.1",)], "ip string")
+    RefreshBlocklistSink(path, now="2024-03-04 00:00:00")(batch, 0)
+    second = RefreshBlocklistSink(path, now="2024-03-04 00:05:00")
+    second(batch, 1)
+    second(batch, 1)   # replay
+    rows = sorted((r.a, r.b) for r in read_stored(spark, path, "ip string").select(
+        F.date_format("listed_at", "HH:mm").alias("a"), F.date_format("expires_at", "HH:mm").alias("b")).collect())
+    assert rows == [("00:00", "00:10"), ("00:00", "00:15")]
+    RefreshBlocklistSink(path, now="2024-03-04 00:30:00")(batch, 2)   # expired: a new listing
+    assert read_stored(spark, path, "ip string").where(F.col("batch_id") == 2).select(
+        F.date_format("listed_at", "HH:mm")).collect()[0][0] == "00:30"
