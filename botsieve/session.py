@@ -16,6 +16,11 @@ SESSION_SETTINGS = {
     # JSON objects whose keys repeat keep the last value, as JSON decoders
     # commonly do; without this the variant parser rejects them.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # streaming state off the JVM heap, snapshotted incrementally to the checkpoint
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commits write a change log; full snapshots are taken in the background
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

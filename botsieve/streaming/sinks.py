@@ -55,10 +55,18 @@ class DetectionLogSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         detected_at = F.current_timestamp() if self.update_mode else F.col("window_end")
-        rows = batch.select("ip", detected_at.alias("detected_at"), "window_start", "window_end")
-        write_batch(rows, self.path, batch_id)
-        if self.blocklist is not None:
+        if self.blocklist is None:
+            write_batch(batch.select("ip", detected_at.alias("detected_at"), "window_start", "window_end"),
+                        self.path, batch_id)
+            return
+        # used twice: keep the micro-batch so the stateful plan runs once
+        batch = batch.persist()
+        try:
+            write_batch(batch.select("ip", detected_at.alias("detected_at"), "window_start", "window_end"),
+                        self.path, batch_id)
             self.blocklist(batch, batch_id)
+        finally:
+            batch.unpersist()
 
 
 class RefreshBlocklistSink:
