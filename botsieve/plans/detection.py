@@ -125,7 +125,7 @@ SELECT ip, make_timestamptz(window_start) AS window_start, make_timestamptz(wind
 FROM wins"""
 
 # Windows when unix_time is read as milliseconds.
-WINDOW_REFERENCE_TIME_UNIT_SQL = "WITH" + CLEAN_EVENTS_SQL + """,
+WINDOW_MILLISECOND_READING_SQL = "WITH" + CLEAN_EVENTS_SQL + """,
 arr AS (SELECT ip, clicks, views, category_id, unix_time * 1000 AS t FROM clean_events),
 wins AS (
     SELECT ip, window_start, SUM(clicks)::BIGINT AS clicks, SUM(views)::BIGINT AS views,
@@ -153,7 +153,7 @@ def window_arrival_time(spark: SparkSession, root: str) -> DataFrame:
     return arrival_time_profiles(events(spark, root, ["arrival_time"]))
 
 
-def window_reference_time_unit(spark: SparkSession, root: str) -> DataFrame:
+def window_millisecond_reading(spark: SparkSession, root: str) -> DataFrame:
     """Event-time profiles with unix_time read as milliseconds (compatibility with
     detectors that pass epoch seconds to a millisecond timestamp)."""
     return millisecond_profiles(events(spark, root))

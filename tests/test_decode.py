@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.decode import decode_events, decode_partner_lines
 from botsieve.plans import ingest
-from tests.json_oracle import decode
+from tests.plain_decoder import decode
 
 GOOD = '{"unix_time": 1500028835, "category_id": 1003, "ip": "172.10.0.7", "typeID": "view"}'
 
