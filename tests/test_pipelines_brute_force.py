@@ -1,4 +1,4 @@
-"""Partner-feed jobs against plain-Python brute force on whole tables."""
+"""Partner-feed and topic pipelines against plain-Python brute force on whole tables."""
 
 import os
 
@@ -50,3 +50,38 @@ def test_labelled_partner_events_match_brute_force(spark, sf0001):
         want[(f, ln)] = any(s <= us and (e is None or us < e) for s, e in by_ip.get(ip, []))
     got = {(r.file_name, r.line_no): r.is_bot for r in ingest.store_labelled_partner_events(spark, sf0001).collect()}
     assert got == want
+
+
+def _topic_events(root):
+    rows = duckdb.sql(f"""SELECT DISTINCT "partition", "offset", "value", epoch_us("timestamp")
+                          FROM read_parquet('{os.path.join(root, "kafka_records.parquet")}')""").fetchall()
+    out = []
+    for _, _, v, arrival in rows:
+        d = decode(v.decode("utf-8", "replace"), ("unix_time", "category_id"), ("ip", "typeID"))
+        if d is not None:
+            out.append((d["unix_time"], d["category_id"], d["ip"], d["typeID"], arrival))
+    return out
+
+
+def _flagged(points, width, slide):
+    windows = {}
+    for t, cat, ip, typ in points:
+        last = t - t % slide
+        for s in range(last - width + slide, last + 1, slide):
+            clicks, views, cats = windows.get((ip, s), (0, 0, set()))
+            click = 1 if typ == "click" else 0
+            windows[(ip, s)] = (clicks + click, views + 1 - click, cats | {cat})
+    return sorted((ip, s, c, v, tuple(sorted(k))) for (ip, s), (c, v, k) in windows.items()
+                  if c + v > 1000 or c // max(v, 1) > 5 or len(k) > 5)
+
+
+def test_topic_detection_paths_match_brute_force(spark, sf0001):
+    events = _topic_events(sf0001)
+    by_event_time = _flagged([(t, c, ip, typ) for t, c, ip, typ, _ in events], 600, 60)
+    got = sorted((r[0], r[1], r[2], r[3], tuple(r[4])) for r in ingest.detect_bots_event_time(spark, sf0001).select(
+        "ip", F.unix_seconds("window_start"), "clicks", "views", "categories").collect())
+    assert got == by_event_time and got
+    by_arrival = _flagged([(a, c, ip, typ) for _, c, ip, typ, a in events], 600_000_000, 60_000_000)
+    got = sorted((r[0], r[1], r[2], r[3], tuple(r[4])) for r in ingest.detect_bots_arrival_time(spark, sf0001).select(
+        "ip", F.unix_micros("window_start"), "clicks", "views", "categories").collect())
+    assert got == by_arrival
