@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.llm import textbytes as tb
+
 UNIT = 1 << 16      # symbols of a unit, so that places take 16 bits
-ROUTED = "bucket int, ids binary, shifts binary, at binary, key binary, more binary, id long, spans binary"
-SPANS = "id long, settled boolean, spans binary"
+ROUTED = "bucket int, ids binary, shifts binary, at binary, key binary, more binary"
+SPANS = "home int, settled boolean, ids binary, starts binary, counts binary"
 
 
 class Directory:
@@ -39,18 +41,10 @@ def destinations(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def span_rows(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[list, list]:
-    """Spans [start, start + count) of one text together: the texts' ids, and their spans packed."""
-    order = np.lexsort((starts, ids))
-    ids, pairs = ids[order], np.column_stack([starts[order], counts[order]]).astype("<u4")
-    edge = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else np.zeros(0, int)
-    return ids[edge].tolist(), [pairs[a:b].tobytes() for a, b in zip(edge, [*edge[1:], len(ids)])]
-
-
-def spans_mask(packed: list[bytes] | None, size: int, reach: int) -> np.ndarray:
-    """Which of ``size`` symbols the spans cover, when each start reaches ``reach`` symbols."""
+def spans_mask(spans: bytes | None, size: int, reach: int) -> np.ndarray:
+    """Which of ``size`` symbols the spans of one text cover, when each start reaches ``reach`` symbols."""
     change = np.zeros(size + reach + 1, np.int32)
-    pairs = np.frombuffer(b"".join(packed or []), "<u4").reshape(-1, 2).astype(np.int64)
+    pairs = np.frombuffer(spans or b"", "<u4").reshape(-1, 2).astype(np.int64)
     np.add.at(change, pairs[:, 0], 1)
     np.add.at(change, np.minimum(pairs.sum(1) + reach - 1, size + reach), -1)
     return np.cumsum(change)[:size] > 0
@@ -77,25 +71,61 @@ def routed(buckets: int, where: Directory, at: np.ndarray, key: np.ndarray, key_
         columns += [] if more is None else [more[i:j][order]]
         full = np.flatnonzero(np.diff(cut))
         packed = [pa.array([v[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary()) for v in columns]
-        none = pa.nulls(len(full), pa.binary())
         yield pa.RecordBatch.from_arrays([
             pa.array(full, pa.int32()), pa.array([ids] * len(full), pa.binary()), pa.array([shifts] * len(full), pa.binary()),
-            *packed, *[none] * (more is None), pa.nulls(len(full), pa.int64()), none], schema=pa.schema(_FIELDS))
+            *packed, *[pa.nulls(len(full), pa.binary())] * (more is None)], schema=pa.schema(_ROUTED))
 
 
 def _places(unit: int) -> str:
     return "<u2" if unit <= UNIT else "<u4"
 
 
-_FIELDS = [("bucket", pa.int32()), *[(n, pa.binary()) for n in ("ids", "shifts", "at", "key", "more")],
-           ("id", pa.int64()), ("spans", pa.binary())]
-
-
-def passed_on(ids: list, spans: list, bucket: int) -> pa.RecordBatch:
-    """Settled spans, sent along with the windows."""
-    none = pa.nulls(len(ids), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array([bucket] * len(ids), pa.int32()), none, none, none, none, none,
-                                       pa.array(ids, pa.int64()), pa.array(spans, pa.binary())], schema=pa.schema(_FIELDS))
+_ROUTED = [("bucket", pa.int32()), *[(n, pa.binary()) for n in ("ids", "shifts", "at", "key", "more")]]
+
+
+def passed_on(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, bucket: int) -> pa.RecordBatch:
+    """Spans [start, start + count) known before the shuffle, sent along with the windows. They have no shifts."""
+    columns = [ids.astype("<i8").tobytes(), None, starts.astype("<u4").tobytes(), counts.astype("<u4").tobytes(), None]
+    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *[pa.array([c], pa.binary()) for c in columns]],
+                                      schema=pa.schema(_ROUTED))
+
+
+def _sent_home(buckets: int, settled: bool, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each destination of texts, with the spans of all texts that go there."""
+    home = (tb.mixed(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((starts, ids, home))
+    cut = np.searchsorted(home[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(cut))
+    columns = [ids[order].astype("<i8"), starts[order].astype("<u4"), counts[order].astype("<u4")]
+    return pa.RecordBatch.from_arrays([
+        pa.array(full, pa.int32()), pa.array([settled] * len(full), pa.bool_()),
+        *[pa.array([c[cut[k]:cut[k + 1]].tobytes() for k in full], pa.binary()) for c in columns]],
+        ["home", "settled", "ids", "starts", "counts"])
+
+
+def by_text(spans: DataFrame) -> DataFrame:
+    """Spans gathered by text: id, and its spans as pairs of 32-bit start and count, touching ones joined."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        ids, starts, counts = (np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in
+                               (("ids", "<i8"), ("starts", "<u4"), ("counts", "<u4")))
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order].astype(np.int64)
+        ends = starts + counts[order]
+        text = np.ones(len(ids), bool)
+        text[1:] = ids[1:] != ids[:-1]
+        new = text.copy()
+        new[1:] |= starts[1:] > ends[:-1]
+        first = np.flatnonzero(new)
+        pairs = np.column_stack([starts[first], np.maximum.reduceat(ends, first) - starts[first]]).astype("<u4")
+        edge = np.append(np.flatnonzero(text[first]), len(first))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[text], pa.int64()), pa.array(
+            [pairs[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary())], ["id", "spans"])
+
+    return spans.repartitionById(destinations(spans.sparkSession), F.col("home")).mapInArrow(merge, "id long, spans binary")
 
 
 class Gathered:
@@ -122,26 +152,27 @@ class Gathered:
         return self._ids[text], at + self._shifts[text]
 
 
-def dealt(rows: DataFrame, buckets: int, work: Callable[[pa.Table], Iterator[tuple[bool, list, list]]]) -> DataFrame:
-    """Bring routed rows to their buckets; ``work`` turns a bucket's rows into (settled, ids, spans)."""
+def dealt(rows: DataFrame, buckets: int,
+          work: Callable[[pa.Table], Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Bring routed rows to their buckets; ``work`` turns a bucket's rows into (settled, ids, starts, counts)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            known = batch.filter(pc.is_valid(batch["id"]))
-            if len(known):
-                yield pa.RecordBatch.from_arrays([known["id"], pa.array([True] * len(known)), known["spans"]], ["id", "settled", "spans"])
-            held.append(batch.filter(pc.is_null(batch["id"])))
+            known = pc.is_null(batch["shifts"])
+            held.append(batch.filter(pc.invert(known)))
+            for row in batch.filter(known).to_pylist():
+                yield _sent_home(buckets, True, np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["at"], "<u4"),
+                                 np.frombuffer(row["key"], "<u4"))
         if sum(map(len, held)):
-            for settled, ids, spans in work(pa.Table.from_batches(held)):
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([settled] * len(ids), pa.bool_()),
-                                                  pa.array(spans, pa.binary())], ["id", "settled", "spans"])
+            for found in work(pa.Table.from_batches(held)):
+                yield _sent_home(buckets, *found)
     return rows.repartitionById(buckets, F.col("bucket")).mapInArrow(run, SPANS)
 
 
-def later(ids: np.ndarray, places: np.ndarray, by_text: bool, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def later(ids: np.ndarray, places: np.ndarray, across: bool, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows repeat an earlier one with the same keys, and which are the first with theirs.
 
-    Earlier means a smaller id, or, unless ``by_text``, also a smaller place in the same text.
+    Earlier means a smaller id, or, unless ``across`` texts only, also a smaller place in the same text.
     """
     order = np.lexsort((places, ids, *keys))
     new = np.zeros(len(ids), bool)
@@ -150,21 +181,20 @@ def later(ids: np.ndarray, places: np.ndarray, by_text: bool, *keys: np.ndarray)
         new[1:] |= key[order][1:] != key[order][:-1]
     start = np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
     repeats, first = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
-    repeats[order] = ids[order] > ids[order][start] if by_text else ~new
+    repeats[order] = ids[order] > ids[order][start] if across else ~new
     first[order] = new
     return repeats, first
 
 
-def repeated_spans(texts: DataFrame, open_spans: DataFrame, window: int, by_text: bool,
+def repeated_spans(texts: DataFrame, open_spans: DataFrame, window: int, across: bool,
                    window_hashes: Callable[[pa.Array], Iterator[tuple]]) -> DataFrame:
     """Decide for every window that starts in an open span whether its content occurs earlier.
 
-    ``texts`` has id and body, ``open_spans`` id and spans. ``window_hashes`` yields, per
+    ``texts`` has id and body. ``window_hashes`` yields, per
     slice of texts, their range, the first symbol of each, and the hash of each window.
-    Returns settled spans of window starts.
+    With ``across``, only other texts count. Returns settled spans of window starts.
     """
     buckets = destinations(texts.sparkSession)
-    asked = open_spans.groupBy("id").agg(F.collect_list("spans").alias("spans"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,16 +207,16 @@ def repeated_spans(texts: DataFrame, open_spans: DataFrame, window: int, by_text
                 at = np.flatnonzero(wanted)
                 key = hashes[at]
                 owner, place = where.locate(at)
-                repeats, head = later(owner, place, by_text, key)
+                repeats, head = later(owner, place, across, key)
                 if repeats.any():
-                    yield passed_on(*span_rows(owner[repeats], place[repeats], np.ones(repeats.sum(), int)), int(i) % buckets)
-                left = ~repeats if by_text else head
+                    yield passed_on(owner[repeats], place[repeats], np.ones(repeats.sum()), int(i) % buckets)
+                left = ~repeats if across else head
                 yield from routed(buckets, where, at[left], key[left])
 
-    def decide(table: pa.Table) -> Iterator[tuple[bool, list, list]]:
+    def decide(table: pa.Table) -> Iterator[tuple]:
         windows = Gathered(table)
         ids, places = windows.locate()
-        repeats, _ = later(ids, places, by_text, windows.key)
-        yield True, *span_rows(ids[repeats], places[repeats], np.ones(repeats.sum(), int))
+        repeats, _ = later(ids, places, across, windows.key)
+        yield True, ids[repeats], places[repeats], np.ones(repeats.sum())
 
-    return dealt(texts.join(asked, "id").mapInArrow(windows, ROUTED), buckets, decide)
+    return dealt(texts.join(by_text(open_spans), "id").mapInArrow(windows, ROUTED), buckets, decide)

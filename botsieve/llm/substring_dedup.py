@@ -45,9 +45,9 @@ def _anchors(texts: DataFrame, block: int, window: int) -> DataFrame:
     """Spans of window starts around every block of words that a text shares with an indexed block."""
     buckets, block_hashes = rp.destinations(texts.sparkSession), word_windows(block)
 
-    def spans(ids: np.ndarray, places: np.ndarray) -> tuple[list, list]:
+    def spans(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = np.maximum(0, places - (window - block))
-        return rp.span_rows(ids, first, places - first + 1)
+        return ids, first, places - first + 1
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +71,7 @@ def _anchors(texts: DataFrame, block: int, window: int) -> DataFrame:
                 key = (key & ~np.uint64(1)) | indexed.astype(np.uint64)
                 yield from rp.routed(buckets, where, at[~frequent], key[~frequent], "<u4")
 
-    def look_up(table: pa.Table) -> Iterator[tuple[bool, list, list]]:
+    def look_up(table: pa.Table) -> Iterator[tuple]:
         windows = rp.Gathered(table, "<u4")
         value = windows.key >> np.uint32(1)
         index = np.unique(value[(windows.key & np.uint32(1)) == 1])
@@ -114,8 +114,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
     anchors = cut_lineage(_anchors(texts, window // 2, window), "anchors")
     found = rp.repeated_spans(texts, anchors, window, True, word_windows(window))
-    spans = found.groupBy("id").agg(F.collect_list("spans").alias("spans"))
-    cut = texts.join(spans, "id", "left").select("id", _without_words(window)("body", "spans").alias("cut"))
+    cut = texts.join(rp.by_text(found), "id", "left").select("id", _without_words(window)("body", "spans").alias("cut"))
     return cut.select(F.col("id").alias(id_col), "cut.text", "cut.n_words", "cut.n_removed")
 
 

@@ -90,20 +90,20 @@ def _sorted_by_digits(texts: DataFrame, window: int, gram: int) -> DataFrame:
                 owner, place = where.locate(start)
                 repeats, head = rp.later(owner, place, False, covered, digit)
                 if repeats.any():
-                    yield rp.passed_on(*rp.span_rows(owner[repeats], place[repeats], count[repeats]), int(i) % buckets)
+                    yield rp.passed_on(owner[repeats], place[repeats], count[repeats], int(i) % buckets)
                 more = np.empty(head.sum(), _RUN)
                 more["text"], more["count"] = covered[head], count[head]
                 yield from rp.routed(buckets, where, start[head], digit[head], "<u4", more, _RUN_UNIT)
 
-    def split(table: pa.Table) -> Iterator[tuple[bool, list, list]]:
+    def split(table: pa.Table) -> Iterator[tuple]:
         entries = rp.Gathered(table, "<u4", _RUN, _RUN_UNIT)
         ids, places = entries.locate()
         count = entries.more["count"].astype(np.int64)
         repeats, head = rp.later(ids, places, False, entries.more["text"], entries.key)
-        yield True, *rp.span_rows(ids[repeats], places[repeats], count[repeats])
+        yield True, ids[repeats], places[repeats], count[repeats]
         _, digit, many = np.unique(entries.key[head], return_inverse=True, return_counts=True)
         apart = np.flatnonzero(head)[many[digit] > 1]
-        yield False, *rp.span_rows(ids[apart], places[apart], count[apart])
+        yield False, ids[apart], places[apart], count[apart]
 
     return rp.dealt(texts.mapInArrow(runs, rp.ROUTED), buckets, split)
 
@@ -142,7 +142,7 @@ def drop_repeated_strings(docs: DataFrame, window: int = 100, gram: int = 32,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
     sorted_ = cut_lineage(_sorted_by_digits(texts, window, gram), "suffixes")
     found = rp.repeated_spans(texts, sorted_.where("not settled"), window, False, byte_windows(window))
-    spans = sorted_.where("settled").unionByName(found).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    spans = rp.by_text(sorted_.where("settled").unionByName(found))
     cut = texts.join(spans, "id", "left").select("id", _without_bytes(window)("body", "spans").alias("cut"))
     return cut.select(F.col("id").alias(id_col), "cut.*")
 
