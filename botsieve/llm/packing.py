@@ -161,28 +161,24 @@ class Packer:
 
     def split_short(self) -> None:
         """Turn sequences of odd length into sequences whose lengths are powers of two."""
-        length: dict[int, int] = {}
+        left: dict[int, int] = {}
         for _, a, b, sequence, _ in self.packed:
-            length[sequence] = length.get(sequence, 0) + b - a
+            left[sequence] = left.get(sequence, 0) + b - a
+        odd = {s for s, n in left.items() if n < self.limits.tokens and n & (n - 1)}
         done = []
-        cuts: dict[int, tuple[int, int]] = {}   # by sequence: its part's number, and what that part has left
+        part: dict[int, tuple[int, int, int]] = {}      # by sequence: its open part's number, length and fill
         for piece, a, b, sequence, offset in self.packed:
-            n = length[sequence]
-            if n == self.limits.tokens or n & (n - 1) == 0:
+            if sequence not in odd:
                 done.append((piece, a, b, sequence, offset))
                 continue
             while a < b:
-                part, left = cuts.get(sequence) or (self._new(), 1 << (length[sequence].bit_length() - 1))
-                size = 1 << (length[sequence].bit_length() - 1)
-                end = min(b, a + left)
-                done.append((piece, a, end, part, size - left))
-                left -= end - a
-                a = end
-                if left == 0:
-                    length[sequence] -= size
-                    cuts.pop(sequence, None)
-                else:
-                    cuts[sequence] = part, left
+                number, size, filled = part.get(sequence) or (self._new(), 1 << (left[sequence].bit_length() - 1), 0)
+                end = min(b, a + size - filled)
+                done.append((piece, a, end, number, filled))
+                filled, left[sequence], a = filled + end - a, left[sequence] - (end - a), end
+                part[sequence] = (number, size, filled)
+                if filled == size:
+                    del part[sequence]
         self.packed = done
 
     def _new(self) -> int:
