@@ -31,7 +31,7 @@ PARTNER_NUMBER_FIELDS = ("event_time",)
 PARTNER_TEXT_FIELDS = ("type", "ip", "url")
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = r"\A-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def allow_duplicate_keys(df: DataFrame) -> DataFrame:
@@ -59,12 +59,20 @@ def _text_value(value: Column, kind: Column) -> Column:
     return F.when(kind == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
+def _without_fraction(number: Column) -> Column:
+    """Whether a number's text stands for a whole number, judged on its digits before any rounding."""
+    fraction = F.regexp_extract(number, _NUMBER_TEXT, 2)
+    digits = F.concat(F.regexp_extract(number, _NUMBER_TEXT, 1), fraction)
+    zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.regexp_extract(number, _NUMBER_TEXT, 3)
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    return (zeros == F.length(digits)) | (F.length(fraction) - zeros <= shift)
+
+
 def _whole_number(value: Column, kind: Column) -> Column:
     as_text = F.try_variant_get(value, "$", "string")
-    number = (F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(value, "$", "decimal(38,18)"))
-              .when((kind == F.lit("STRING")) & as_text.rlike(_NUMBER_TEXT),
-                    as_text.try_cast("decimal(38,18)")))
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    is_number = (kind.rlike(_NUMBER_TYPES) | (kind == F.lit("STRING"))) & as_text.rlike(_NUMBER_TEXT)
+    return F.when(is_number & _without_fraction(as_text), as_text.try_cast("decimal(38,18)").try_cast("bigint"))
 
 
 def with_decoded(df: DataFrame, text: Column, number_fields: tuple[str, ...],

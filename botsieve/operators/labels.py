@@ -20,12 +20,14 @@ from botsieve.functions.timebuckets import floor_to
 
 HOUR_US = 3_600_000_000
 LONG_HOURS = 24 * 7
+FARTHEST_US = 9_000_000_000_000_000_000     # beyond any timestamp, and far enough from overflow
 
 
 def seconds_to_micros(seconds: Column | str) -> Column:
-    """Epoch seconds as microseconds; null when the number is too large to convert."""
+    """Epoch seconds as microseconds; numbers too large to convert become the farthest time of their sign."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.try_multiply(seconds, F.lit(1_000_000).cast("bigint"))
+    limit = F.lit(FARTHEST_US // 1_000_000).cast("bigint")
+    return F.when(seconds.isNotNull(), F.greatest(-limit, F.least(limit, seconds))) * F.lit(1_000_000).cast("bigint")
 
 
 def _spans(listings: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -161,12 +161,13 @@ def top_ips_per_hour(spark: SparkSession, root: str, k: int = TOP_IPS_PER_HOUR)
 def late_events_audit(spark: SparkSession, root: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Events that reached the bus more than ``late_after`` seconds after their event time."""
     ev = events(spark, root, ["arrival_time"], counters=False)
-    lag_us = F.try_subtract(F.unix_micros("arrival_time"),
-                            F.try_multiply(F.col("unix_time"), F.lit(1_000_000).cast("bigint")))
+    # decimals, since client times may be near the limits of 64 bits
+    lag_us = (F.unix_micros("arrival_time").cast("decimal(20,0)")
+              - F.col("unix_time").cast("decimal(20,0)") * F.lit(1_000_000).cast("decimal(7,0)"))
     return (ev.withColumn("_lag_us", lag_us)
             .where(F.col("_lag_us") > F.lit(late_after * 1_000_000))
             .select("event_id", "ip", "unix_time", "arrival_time",
-                    (F.col("_lag_us") / F.lit(1e6)).alias("lag_seconds")))
+                    (F.col("_lag_us").cast("double") / F.lit(1e6)).alias("lag_seconds")))
 
 
 def arrival_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -7,7 +7,8 @@
 * ``watermark_late_data`` -- profiles of the events a 10-minute watermark
   accepts when the stream is read in arrival order, one minute of arrivals
   per micro-batch: the watermark of a batch is the latest event time seen in
-  earlier batches minus the delay, and events older than it are dropped.
+  earlier batches minus the delay, and events older than it are dropped. Events
+  dated after their own arrival don't move the watermark: their clocks are wrong.
 * ``sink_console`` -- the flagged addresses of each arrival-time slide, as
   an operator console prints them.
 """
@@ -62,7 +63,8 @@ def watermark_accepted(ev: DataFrame, delay_seconds: int = 600, batch_us: int =
     so the global order costs as many rows as there are batches, not events.
     """
     batches = ev.withColumn("_batch", floor_to(F.unix_micros("arrival_time"), batch_us))
-    latest = batches.groupBy("_batch").agg(F.max("unix_time").alias("_latest"))
+    latest = batches.groupBy("_batch").agg(
+        F.max(F.when(F.col("unix_time") <= F.unix_seconds("arrival_time"), F.col("unix_time"))).alias("_latest"))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = latest.select("_batch", (F.max("_latest").over(earlier) - F.lit(delay_seconds)).alias("_watermark"))
     joined = batches.join(marks, "_batch")

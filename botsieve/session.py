@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = os.path.join(os.getcwd(), "checkpoints")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

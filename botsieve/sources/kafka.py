@@ -25,7 +25,7 @@ def kafka_options(bootstrap_servers: str, topic: str = TOPIC, starting_offsets:
     A consumer group (``group_id_prefix``) only names the consumers.
     """
     options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-               "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+               "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     if group_id_prefix:
         options["groupIdPrefix"] = group_id_prefix
     if max_offsets_per_trigger:

@@ -9,8 +9,10 @@ and anything derived from the stored rows (listings) is derived again.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT, DetectionConfig
@@ -38,6 +40,21 @@ def read_stored(spark, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema + ", batch_id bigint")
 
 
+def batch_time(spark, path: str, batch_id: int, written_at: Column, now=None) -> Column:
+    """The time of a micro-batch: that of its rows already stored in ``path``, else ``now`` or the clock.
+
+    A replayed batch so writes the times of its first run again.
+    """
+    try:
+        stored = spark.read.parquet(path)
+        micros = stored.where(F.col("batch_id") == batch_id).agg(F.max(F.unix_micros(written_at))).first()[0]
+    except AnalysisException:   # nothing stored yet
+        micros = None
+    if micros is None and now is not None:
+        return F.lit(now).cast("timestamp")
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000 if micros is None else micros).cast("bigint"))
+
+
 class DetectionLogSink:
     """Appends flagged windows of each micro-batch to a detection log, and when a
     blocklist path is given also upserts the flagged addresses into it.
@@ -54,7 +71,8 @@ class DetectionLogSink:
         self.blocklist = RefreshBlocklistSink(blocklist_path, config) if blocklist_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        detected_at = F.current_timestamp() if self.update_mode else F.col("window_end")
+        detected_at = (batch_time(batch.sparkSession, self.path, batch_id, F.col("detected_at")) if self.update_mode
+                       else F.col("window_end"))
         if self.blocklist is None:
             write_batch(batch.select("ip", detected_at.alias("detected_at"), "window_start", "window_end"),
                         self.path, batch_id)
@@ -86,7 +104,8 @@ class RefreshBlocklistSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = F.lit(self.now).cast("timestamp") if self.now is not None else F.current_timestamp()
+        ttl = F.make_interval(secs=F.lit(self.config.ttl_seconds))
+        now = batch_time(spark, self.path, batch_id, F.col("expires_at") - ttl, self.now)
         stored = read_stored(spark, self.path, "ip string, listed_at timestamp, expires_at timestamp")
         live = (stored.where((F.col("batch_id") != F.lit(batch_id)) & (F.col("listed_at") <= now)
                              & (now <= F.col("expires_at")))
@@ -111,7 +130,7 @@ class InsertIfAbsentSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = F.lit(self.now).cast("timestamp") if self.now is not None else F.current_timestamp()
+        now = batch_time(spark, self.path, batch_id, F.col("listed_at"), self.now)
         stored = read_stored(spark, self.path, "ip string, listed_at timestamp, expires_at timestamp")
         live = stored.where((F.col("batch_id") != F.lit(batch_id)) & (F.col("listed_at") <= now)
                             & (now < F.col("expires_at"))).select("ip")
