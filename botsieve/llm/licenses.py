@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from botsieve.sources.tables import read_table
 
+BROADCAST_BIGRAMS = 5_000     # templates with no more bigrams than this are sent to every task
+
 # Usual wordings of licence notices, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -62,10 +64,12 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8,
     known = (templates.select("license_id", word_bigrams(F.col("text")).alias("template")).where(F.size("template") > 0)
              .withColumn("n", F.size("template")))
     widest = (2 - similarity) / similarity
-    bounds = known.agg(F.min("n").alias("least"), F.max("n").alias("most")).first()
+    bounds = known.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.sum("n").alias("all")).first()
     least, most = int((bounds["least"] or 0) / widest), int((bounds["most"] or 0) * widest) + 1
     near = known.withColumn("size", F.explode(F.sequence(
         F.ceil(F.col("n") / widest - 1e-9).cast("int"), F.floor(F.col("n") * widest + 1e-9).cast("int"))))
+    if (bounds["all"] or 0) <= BROADCAST_BIGRAMS:   # else rows meet by size through a shuffle
+        near = F.broadcast(near)
     lines = F.split(text_col, "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text_col)), lines)).otherwise(
         F.concat(F.array(F.lit("")), lines))
