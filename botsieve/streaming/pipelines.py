@@ -31,6 +31,9 @@ from botsieve.streaming.sinks import DetectionLogSink, EventTableSink, InsertIfA
 RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                  "timestamp timestamp, timestampType int")
 
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)      # the years 1 to 9999
+ALL_ROWS = 2_000_000_000
+
 
 def checkpoint_for(spark: SparkSession, query_name: str, checkpoint: str | None = None) -> str:
     """The query's checkpoint: ``checkpoint`` when given, else a stable folder per
@@ -70,10 +73,12 @@ def start_event_time_detection(records: DataFrame, detections_path: str, query_n
 
     Update mode judges windows as they fill (an address is listed within a
     trigger of crossing a threshold); append mode waits for the watermark and
-    writes final windows only.
+    writes final windows only. Events dated outside the years 1 to 9999 lie in no
+    window and are left out.
     """
     events = (decoded_record_stream(records).where("ok")
-              .withColumn("event_time", F.timestamp_seconds("unix_time")))
+              .withColumn("event_time", F.when(F.col("unix_time").between(*TIMESTAMP_SECONDS),
+                                               F.timestamp_seconds("unix_time"))).where("event_time is not null"))
     flagged = flagged_windows(events, "event_time", config, watermark)
     writer = (flagged.writeStream.queryName(query_name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint_for(records.sparkSession, query_name, checkpoint))
@@ -104,9 +109,9 @@ def start_arrival_time_detection(records: DataFrame, blocklist_path: str, query_
 
 def console_feed(flagged: DataFrame, query_name: str, available_now: bool = False,
                  checkpoint: str | None = None) -> StreamingQuery:
-    """Print the flagged addresses of each slide (ten rows per batch) for operators."""
+    """Print the flagged addresses of each slide for operators."""
     writer = (flagged.select(F.col("window_end").alias("slide_end"), "ip").writeStream
-              .queryName(query_name).outputMode("update").format("console").option("numRows", 10)
+              .queryName(query_name).outputMode("update").format("console").option("numRows", ALL_ROWS)
               .option("truncate", "false")
               .option("checkpointLocation", checkpoint_for(flagged.sparkSession, query_name, checkpoint)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
