@@ -9,6 +9,7 @@ piece is cut to fill the gap.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,8 +25,10 @@ from botsieve.sources.tables import read_table
 
 POOL_PIECES = 1024      # open pieces a task holds before it packs them
 CACHED_WORDS = 400_000  # words whose ids a worker keeps
+LINE_WORDS = 64         # new words that are encoded as one line
+TEXT_CHARS = 500_000    # texts are split into words until they hold this much together
 
-_ENDS_IN_MARK = re.compile(r"[^\W\d_]+[.,;:!?]", re.ASCII)
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
 class WordTokenizer:
@@ -39,37 +42,68 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        parts = self._encode(["Ab", "cd.", "Ab cd.\nAb", "cd", ".", "ab"])
+        parts = self._encode(["Ab", "cd.,", "Ab cd.,\nAb", "cd", ".,", "ab"])
         if parts[2] != parts[0] + parts[1] + parts[0]:
             raise ValueError("the tokenizer joins words across white space")
         self.marks_apart = parts[1] == parts[3] + parts[4]
         self.one_case = parts[0] == parts[5]
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.ids: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode words of letters as lines of many words, cut where a token ends a word.
+
+        A line with another number of word ends than words is encoded word by word.
+        """
+        lines = [words[at:at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        for line, ids in zip(lines, self._encode([" ".join(line) for line in lines])):
+            ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)).tolist()
+            if len(ends) == len(line) and ends[-1] == len(ids):
+                yield from zip(line, [ids[a:b] for a, b in zip([0, *ends], ends)])
+            else:
+                yield from zip(line, self._encode(line))
+
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; a plain word with a mark behind it shares the ids of the bare word."""
-        bare = {}
+        """Encode new words; a plain word with marks behind it shares the ids of the bare word."""
+        parts = {}
         for w in words:
-            base, mark = (w[:-1], w[-1]) if self.marks_apart and _ENDS_IN_MARK.fullmatch(w) else (w, "")
-            bare[w] = (base.lower() if self.one_case and base.isascii() else base, mark)
-        new = [w for w in {p for pair in bare.values() for p in pair} if w not in self.ids]
-        self.ids.update(zip(new, self._encode(new)))
-        for w, (base, mark) in bare.items():
-            self.ids[w] = self.ids[base] + self.ids[mark]
+            split = _WORD_AND_MARKS.fullmatch(w) if self.marks_apart else None
+            base, marks = split.groups() if split else (w, "")
+            parts[w] = (base.lower() if self.one_case and base.isascii() else base, marks)
+        new = {p for pair in parts.values() for p in pair}.difference(self.ids)
+        letters = [w for w in new if w.isalpha()]
+        others = [w for w in new if not w.isalpha()]
+        self.ids.update(self._encode_words(letters))
+        self.ids.update(zip(others, self._encode(others)))
+        for w, (base, marks) in parts.items():
+            self.ids[w] = self.ids[base] + self.ids[marks]
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*split).difference(self.ids)
+        if new and len(self.ids) > CACHED_WORDS:
+            self.ids = {"": b""}
+            new = set().union(*split)
+        self._learn(new)
+        for words in split:
+            yield b"".join(map(self.ids.__getitem__, words))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        some, chars = [], 0
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            try:
-                yield b"".join([self.ids[w] for w in words])
-            except KeyError:
-                if len(self.ids) > CACHED_WORDS:
-                    self.ids = {"": b""}
-                self._learn({w for w in words if w not in self.ids})
-                yield b"".join([self.ids[w] for w in words])
+            some.append(text)
+            chars += len(text)
+            if chars >= TEXT_CHARS:
+                yield from self._encode_some(some)
+                some, chars = [], 0
+        yield from self._encode_some(some)
 
 
 _loaded: dict[int, WordTokenizer] = {}

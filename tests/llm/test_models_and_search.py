@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from botsieve.llm.decontamination import drop_leaked, edit_distance_within, find_leaks
 from botsieve.llm.licenses import NOTICES, find_notices
 from botsieve.llm.neighbours import nearest_neighbours
-from botsieve.llm.packing import Limits, pack_examples
+from botsieve.llm.packing import Limits, WordTokenizer, pack_examples
 from botsieve.llm.quality import held_out, score_documents, train_quality_model
 from tests.llm import corpus
 
@@ -40,6 +40,19 @@ def test_classifier_without_labels_answers_one_half(spark):
     assert score_documents(docs, train_quality_model(docs, none)).first().score == 0.5
 
 
+def test_words_get_the_ids_of_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+
+    texts = ["", "  ", "a²b x² naïve éa İstanbul ΑΣ ΣΑΣ ß ǅ", "it's don't 's x's. l'eau", "a<|endoftext|>b c\td\r\ne",
+             "١٢٣ abc١ 中文字 한국어 ひらがな", "x\u0338 \u226e a\u226e \u2260", "Ⅷ ʰ ª _a_ a_b a__. b...,!?; c'", "A" * 5000 + "."]
+    texts += [" ".join(texts), " ".join(f"w{'abcdefghij'[i % 10] * (i // 10)}" for i in range(300))]
+    whole = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        got = WordTokenizer(file.read()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == \
+        [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_packing_is_a_round_trip(spark, vocabulary):
     from tokenizers import Tokenizer
 
