@@ -30,9 +30,5 @@ class DetectionConfig:
     trigger_interval: str = "20 seconds"
     watermark_delay: str | None = "10 minutes"
 
-    @property
-    def windows_per_event(self) -> int:
-        return -(-self.window_seconds // self.slide_seconds)
-
 
 DEFAULT = DetectionConfig()

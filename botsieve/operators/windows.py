@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.functions.timebuckets import floor_to, pane_width, window_starts_of_pane
 
+TIMESTAMP_SECONDS = 9_223_372_000_000       # timestamps count microseconds in 64 bits
+
 
 def merged_categories(sets: Column | str) -> Column:
     """Aggregate: the sorted union of category arrays (nulls and null elements dropped)."""
@@ -26,6 +28,28 @@ def merged_categories(sets: Column | str) -> Column:
     return F.sort_array(F.array_compact(merged))
 
 
+def pane_profiles(df: DataFrame, time_col: str, size: int, slide: int, keys: tuple[str, ...] = ("ip",),
+                  category_col: str = "category_id", clicks_col: str = "clicks", views_col: str = "views",
+                  categories_are_sets: bool = False) -> DataFrame:
+    """Per key and pane: pane_start, clicks, views and the distinct categories."""
+    categories = merged_categories(category_col) if categories_are_sets else F.collect_set(category_col)
+    return (df.groupBy(*keys, floor_to(time_col, pane_width(size, slide)).alias("pane_start"))
+            .agg(F.sum(clicks_col).alias("clicks"), F.sum(views_col).alias("views"), categories.alias("categories")))
+
+
+def profiles_of_panes(panes: DataFrame, size: int, slide: int, keys: tuple[str, ...] = ("ip",),
+                      only: DataFrame | None = None) -> DataFrame:
+    """Per key and window: the merged profile of its panes. ``only`` names the windows
+    wanted (``keys`` and window_start); a pane may come in several rows."""
+    starts = window_starts_of_pane("pane_start", pane_width(size, slide), size, slide)
+    spread = panes.select(*keys, F.explode(starts).alias("window_start"), "clicks", "views", "categories")
+    if only is not None:
+        spread = spread.join(only, [*keys, "window_start"], "left_semi")
+    return (spread.groupBy(*keys, "window_start")
+            .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
+                 merged_categories("categories").alias("categories")))
+
+
 def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,
                      keys: tuple[str, ...] = ("ip",), category_col: str = "category_id",
                      clicks_col: str = "clicks", views_col: str = "views",
@@ -37,34 +61,31 @@ def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,
     When ``categories_are_sets`` the category column already holds arrays
     (partial profiles); otherwise it holds one category per row.
     """
-    pane = pane_width(size, slide)
-    key_cols = [F.col(k) for k in keys]
-    if categories_are_sets:
-        pane_categories = merged_categories(category_col)
-    else:
-        pane_categories = F.collect_set(category_col)
-    panes = (df.groupBy(*key_cols, floor_to(time_col, pane).alias("pane_start"))
-             .agg(F.sum(clicks_col).alias("clicks"), F.sum(views_col).alias("views"),
-                  pane_categories.alias("categories")))
-    spread = panes.select(*key_cols,
-                          F.explode(window_starts_of_pane("pane_start", pane, size, slide)).alias("window_start"),
-                          "clicks", "views", "categories")
-    return (spread.groupBy(*key_cols, "window_start")
-            .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
-                 merged_categories("categories").alias("categories")))
+    panes = pane_profiles(df, time_col, size, slide, keys, category_col, clicks_col, views_col, categories_are_sets)
+    return profiles_of_panes(panes, size, slide, keys)
 
 
-def event_time_profiles(events: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
-    """Per ip and event-time window (unix_time seconds): the profile, with window bounds
-    as timestamps."""
-    prof = sliding_profiles(events, "unix_time", config.window_seconds, config.slide_seconds)
-    return prof.select(
+def within_timestamps(seconds: str) -> Column:
+    """Whether a timestamp can hold the windows around an epoch second."""
+    return F.col(seconds).between(-TIMESTAMP_SECONDS, TIMESTAMP_SECONDS)
+
+
+def with_window_times(profiles: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
+    """Profiles of windows that start at epoch seconds, with their bounds as timestamps."""
+    return profiles.select(
         "ip",
         F.timestamp_seconds("window_start").alias("window_start"),
         F.timestamp_seconds(F.col("window_start") + F.lit(config.window_seconds)).alias("window_end"),
         "clicks", "views", "categories")
 
 
+def event_time_profiles(events: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
+    """Per ip and event-time window (unix_time seconds): the profile, with window bounds
+    as timestamps. Events at times beyond any timestamp lie in no window."""
+    timed = events.where(within_timestamps("unix_time"))
+    return with_window_times(sliding_profiles(timed, "unix_time", config.window_seconds, config.slide_seconds), config)
+
+
 def micros_profiles(events: DataFrame, micros_col: str, config: DetectionConfig = DEFAULT) -> DataFrame:
     """Per ip and window over a microsecond time column (arrival time, or a number
     read as milliseconds)."""

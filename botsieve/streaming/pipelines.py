@@ -1,9 +1,8 @@
 """Streaming pipelines: the same column logic as the batch jobs, run incrementally.
 
-* event-time detection: decoded events, a 10-minute watermark (``None`` keeps
-  every late event, at the cost of unbounded state), sliding windows in the
-  state store, flagged windows written every trigger to a detection log from
-  which the refreshing blocklist is derived;
+* event-time detection: decoded events, each counted once and however late,
+  sliding windows, and flagged windows written every trigger to a detection log
+  from which the refreshing blocklist is derived;
 * arrival-time detection: windows over the record timestamp, an
   insert-if-absent blocklist and a console feed of each slide's addresses;
 * ingest: topic records or partner files decoded and landed, failures
@@ -19,19 +18,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.functions.counters import with_counters
 from botsieve.functions.decode import decode_events, decode_partner_lines, utf8_text
 from botsieve.functions.rules import is_bot
+from botsieve.operators.windows import within_timestamps
 from botsieve.session import checkpoint_root
+from botsieve.streaming.live_windows import RECORD_KEY, LiveWindows, RecordLog
 from botsieve.streaming.sinks import DetectionLogSink, EventTableSink, InsertIfAbsentSink
 
 RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                  "timestamp timestamp, timestampType int")
 
-TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)      # the years 1 to 9999
 ALL_ROWS = 2_000_000_000
 
 
@@ -43,7 +43,7 @@ def checkpoint_for(spark: SparkSession, query_name: str, checkpoint: str | None
 
 def decoded_record_stream(records: DataFrame) -> DataFrame:
     """Topic records (streaming) with ok, the event fields, value_text and arrival_time."""
-    texts = records.select("partition", "offset", F.col("timestamp").alias("arrival_time"),
+    texts = records.select("topic", "partition", "offset", F.col("timestamp").alias("arrival_time"),
                            utf8_text("value").alias("value_text"))
     return decode_events(texts, F.col("value_text"))
 
@@ -63,6 +63,10 @@ def flagged_windows(events: DataFrame, time_col: str, config: DetectionConfig =
                     "clicks", "views", F.sort_array("cats").alias("categories")))
 
 
+def _trigger(writer: DataStreamWriter, interval: str, available_now: bool) -> DataStreamWriter:
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 def start_event_time_detection(records: DataFrame, detections_path: str, query_name: str = "event_time_detection",
                                config: DetectionConfig = DEFAULT, output_mode: str = "update",
                                watermark: str | None = DEFAULT.watermark_delay,
@@ -71,51 +75,52 @@ def start_event_time_detection(records: DataFrame, detections_path: str, query_n
     """Read topic records, detect by event time, append detections every trigger and,
     when ``blocklist_path`` is given, upsert flagged addresses with a restarting TTL.
 
-    Update mode judges windows as they fill (an address is listed within a
-    trigger of crossing a threshold); append mode waits for the watermark and
-    writes final windows only. Events dated outside the years 1 to 9999 lie in no
-    window and are left out.
+    Update mode judges windows as they fill, so an address is listed within a trigger
+    of crossing a threshold. Every record counts once, however late or often it comes.
+    Append mode writes final windows only: it waits for ``watermark``, drops what comes
+    later than that, and counts redelivered records again. Events at times that no
+    timestamp can hold lie in no window.
     """
-    events = (decoded_record_stream(records).where("ok")
-              .withColumn("event_time", F.when(F.col("unix_time").between(*TIMESTAMP_SECONDS),
-                                               F.timestamp_seconds("unix_time"))).where("event_time is not null"))
-    flagged = flagged_windows(events, "event_time", config, watermark)
-    writer = (flagged.writeStream.queryName(query_name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint_for(records.sparkSession, query_name, checkpoint))
-              .foreachBatch(DetectionLogSink(detections_path, update_mode=output_mode == "update",
-                                             blocklist_path=blocklist_path, config=config)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=config.trigger_interval)
-    return writer.start()
+    events = decoded_record_stream(records).where("ok")
+    checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
+    log = DetectionLogSink(detections_path, update_mode=output_mode == "update", blocklist_path=blocklist_path,
+                           config=config)
+    if output_mode == "update":
+        rows, sink = with_counters(events), LiveWindows(os.path.join(checkpoint, "windows"), "unix_time", log, config)
+    else:
+        timed = events.where(within_timestamps("unix_time")).withColumn("event_time", F.timestamp_seconds("unix_time"))
+        rows, sink = flagged_windows(timed, "event_time", config, watermark), log
+    writer = (rows.writeStream.queryName(query_name).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    return _trigger(writer, config.trigger_interval, available_now).start()
 
 
 def start_arrival_time_detection(records: DataFrame, blocklist_path: str, query_name: str = "arrival_time_detection",
                                  config: DetectionConfig = DEFAULT, console: bool = True,
-                                 available_now: bool = False, checkpoint: str | None = None) -> list[StreamingQuery]:
+                                 available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
     """Detect by arrival time: insert-if-absent listings, and the console feed of each slide."""
-    events = decoded_record_stream(records).where("ok")
-    flagged = flagged_windows(events, "arrival_time", config, config.watermark_delay)
-    spark = records.sparkSession
-    queries = []
-    writer = (flagged.writeStream.queryName(query_name).outputMode("update")
-              .option("checkpointLocation", checkpoint_for(spark, query_name, checkpoint))
-              .foreachBatch(InsertIfAbsentSink(blocklist_path, config)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    queries.append(writer.start())
-    if console:
-        console_checkpoint = os.path.join(checkpoint, "console") if checkpoint else None
-        queries.append(console_feed(flagged, f"{query_name}_console", available_now, console_checkpoint))
-    return queries
+    events = with_counters(decoded_record_stream(records).where("ok")).withColumn("arrived", F.unix_seconds("arrival_time"))
+    checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
+    blocklist = InsertIfAbsentSink(blocklist_path, config)
 
+    def sink(flagged: DataFrame, batch_id: int) -> None:
+        flagged = flagged.persist()
+        try:
+            blocklist(flagged, batch_id)
+            if console:
+                print_slides(flagged)
+        finally:
+            flagged.unpersist()
 
-def console_feed(flagged: DataFrame, query_name: str, available_now: bool = False,
-                 checkpoint: str | None = None) -> StreamingQuery:
+    writer = (events.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
+              .foreachBatch(LiveWindows(os.path.join(checkpoint, "windows"), "arrived", sink, config)))
+    return _trigger(writer, "60 seconds", available_now).start()
+
+
+def print_slides(flagged: DataFrame) -> None:
     """Print the flagged addresses of each slide for operators."""
-    writer = (flagged.select(F.col("window_end").alias("slide_end"), "ip").writeStream
-              .queryName(query_name).outputMode("update").format("console").option("numRows", ALL_ROWS)
-              .option("truncate", "false")
-              .option("checkpointLocation", checkpoint_for(flagged.sparkSession, query_name, checkpoint)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    (flagged.select(F.col("window_end").alias("slide_end"), "ip").write.format("console").mode("append")
+     .option("numRows", ALL_ROWS).option("truncate", "false").save())
 
 
 def start_topic_ingest(records: DataFrame, events_path: str, quarantine_path: str,
@@ -123,10 +128,20 @@ def start_topic_ingest(records: DataFrame, events_path: str, quarantine_path: st
                        checkpoint: str | None = None) -> StreamingQuery:
     """Land decoded topic records and quarantine the rest, each record once."""
     decoded = decoded_record_stream(records)
-    sink = EventTableSink(events_path, quarantine_path, ["partition", "offset"], "value_text")
-    writer = (decoded.writeStream.queryName(query_name)
-              .option("checkpointLocation", checkpoint_for(records.sparkSession, query_name, checkpoint))
-              .foreachBatch(sink))
+    checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
+    log = RecordLog(os.path.join(checkpoint, "records"))
+    table = EventTableSink(events_path, quarantine_path, RECORD_KEY, "value_text")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        unseen = log.unseen(batch.persist(), batch_id).persist()
+        try:
+            table(unseen.drop("offset_block"), batch_id)
+            log.add(unseen, batch_id)
+        finally:
+            unseen.unpersist()
+            batch.unpersist()
+
+    writer = decoded.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=DEFAULT.trigger_interval)
     return writer.start()
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from botsieve.config import DEFAULT, DetectionConfig
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the Parquet table at ``path`` with ``df``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Replace partition ``batch_id`` (inside ``partitions``) of the Parquet table at ``path`` with ``df``."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partitions, "batch_id").parquet(path))
 
 
 def read_stored(spark, path: str, schema: str) -> DataFrame:

@@ -191,10 +191,8 @@ def test_arrival_time_detection_lists_once_and_prints(spark, tmp_dir):
     _drop(spark, src, "a", clicker + [(T0 + 3, 1000, "172.10.0.1", "view")])
     _drop(spark, src, "b", [(T0 + 4000, 1000, "10.9.9.9", "view")], start_offset=100)
     path = os.path.join(tmp_dir, "blocklist")
-    queries = pipelines.start_arrival_time_detection(_stream(spark, src), path, query_name="t_arrival",
-                                                     available_now=True, checkpoint=os.path.join(tmp_dir, "ck"))
-    for q in queries:
-        q.awaitTermination()
+    pipelines.start_arrival_time_detection(_stream(spark, src), path, query_name="t_arrival", available_now=True,
+                                           checkpoint=os.path.join(tmp_dir, "ck")).awaitTermination()
     listed = spark.read.parquet(path)
     assert [r.ip for r in listed.select("ip").distinct().collect()] == ["172.20.0.9"]
     assert listed.where(F.col("expires_at") <= F.col("listed_at")).count() == 0
@@ -241,3 +239,50 @@ def test_refresh_blocklist_sink_restarts_ttl_and_replays_cleanly(spark, tmp_dir)
     RefreshBlocklistSink(path, now="2024-03-04 00:30:00")(batch, 2)   # expired: a new listing
     assert read_stored(spark, path, "ip string").where(F.col("batch_id") == 2).select(
         F.date_format("listed_at", "HH:mm")).collect()[0][0] == "00:30"
+
+
+def _ordered_stream(spark, folder, batches):
+    """One micro-batch per list of records, in this order."""
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"{i:02d}")
+        rows.coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (T0 + i, T0 + i))
+    return _stream(spark, folder)
+
+
+def test_live_detection_counts_late_and_redelivered_records_once(spark, tmp_dir):
+    # made-up traffic: two bots whose categories come in over three batches, the last one hours late
+    def visits(ip, start, categories):
+        return [(start + 7 * c, 1000 + c, ip, "view") for c in categories]
+
+    wild = [(T0 * 1000, 1, "1.1.1.1", "view"), (2 ** 63 - 1, 1, "1.1.1.1", "view"), (-2 ** 63, 1, "1.1.1.1", "view")]
+    wild += visits("ms", T0 * 1000, range(7))
+    clicks = [(T0 + i, 1000, "ordinary", "click") for i in range(4)]
+    first = visits("late", T0, range(3)) + clicks
+    second = visits("late", T0 + 90_000, range(2)) + visits("on time", T0 + 90_000, range(6))
+    third = visits("late", T0, range(3, 6))
+
+    def delivered(rows, offset):
+        data = [(None, json.dumps(dict(zip(("unix_time", "category_id", "ip", "typeID"), r))).encode(), "ad-events", 0,
+                 offset + i, dt.datetime(2024, 3, 4), 0) for i, r in enumerate(rows)]
+        return spark.createDataFrame(data, pipelines.RECORD_SCHEMA)
+
+    a = delivered(first, 0)
+    batches = [a.union(a), delivered(wild, 99_995), a, delivered(second, 200), delivered(third, 300)]
+    out, events, bad = (os.path.join(tmp_dir, name) for name in ("detections", "events", "quarantine"))
+    stream = _ordered_stream(spark, os.path.join(tmp_dir, "src"), batches)
+    pipelines.start_event_time_detection(stream, out, query_name="t_late", available_now=True,
+                                         checkpoint=os.path.join(tmp_dir, "ck")).awaitTermination()
+    pipelines.start_topic_ingest(stream, events, bad, query_name="t_once", available_now=True,
+                                 checkpoint=os.path.join(tmp_dir, "ck_ingest")).awaitTermination()
+
+    from botsieve.operators.detection import flagged
+    from botsieve.operators.windows import event_time_profiles
+    every = with_counters(spark.createDataFrame(first + wild + second + third,
+                                                "unix_time bigint, category_id bigint, ip string, typeID string"))
+    key = ["ip", F.unix_seconds("window_start").alias("s")]
+    want = {tuple(r) for r in flagged(event_time_profiles(every)).select(*key).collect()}
+    assert {ip for ip, _ in want} == {"late", "on time", "ms"}
+    assert {tuple(r) for r in spark.read.parquet(out).select(*key).collect()} == want
+    assert spark.read.parquet(events).count() == every.count()
