@@ -19,7 +19,12 @@ from botsieve.config import DEFAULT, DetectionConfig
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Replace partition ``batch_id`` (inside ``partitions``) of the Parquet table at ``path`` with ``df``."""
+    """Replace partition ``batch_id`` (inside ``partitions``) of the Parquet table at ``path`` with ``df``.
+
+    Rows are gathered by ``partitions`` first, so that tasks don't each write a small file to all of them.
+    """
+    if partitions:
+        df = df.hint("rebalance", *[F.col(name) for name in partitions])
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions, "batch_id").parquet(path))
