@@ -25,6 +25,12 @@ def floor_to(t: Column | str, width: int) -> Column:
     return t - F.pmod(t, F.lit(width).cast("bigint"))
 
 
+def step_number(t: Column | str, width: int) -> Column:
+    """Number of the aligned bucket of ``width`` holding ``t``, right for every 64-bit time."""
+    t, width = _col(t), F.lit(width).cast("bigint")
+    return F.call_function("div", t, width) - (t % width < 0).cast("bigint")
+
+
 def pane_width(size: int, slide: int) -> int:
     """Widest bucket whose members all share the same sliding windows."""
     return gcd(size, slide)

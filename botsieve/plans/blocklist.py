@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from botsieve.config import DEFAULT
 from botsieve.functions.timebuckets import floor_to, utc_instant
 from botsieve.operators import blocklist as bl
-from botsieve.operators.labels import covered_by_listing, label, seconds_to_micros
+from botsieve.operators.labels import covered_by_listing, seconds_to_micros
+from botsieve.operators.marks import label_by_marks
 from botsieve.sources.tables import blocklist_rows, detections, events
 
 AS_OF = "2024-03-05 00:00:00"
@@ -214,15 +215,20 @@ def merge_detections_into_blocklist(spark: SparkSession, root: str) -> DataFrame
 def label_events(spark: SparkSession, root: str) -> DataFrame:
     """Every event with is_bot: its address was listed (refresh policy) at its time."""
     ev = events(spark, root, counters=False).select("event_id", "ip", "unix_time", "typeID")
-    listings = bl.refresh_listings(detections(spark, root), DEFAULT)
-    return label(ev, seconds_to_micros("unix_time"), listings)
+    return _detected_lately(ev, detections(spark, root))
+
+
+def _detected_lately(ev: DataFrame, log: DataFrame) -> DataFrame:
+    """Events with is_bot: whether the log has a detection of the address in the time to live before them."""
+    marks = log.select("ip", F.unix_micros("detected_at").alias("t"))
+    return label_by_marks(ev, seconds_to_micros("unix_time"), marks, "t", DEFAULT.ttl_seconds * 1_000_000,
+                          DEFAULT.slide_seconds * 1_000_000)
 
 
 def bot_traffic_share_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per event-time hour: requests, those from listed addresses, and their share."""
     ev = events(spark, root, counters=False).select("event_id", "ip", "unix_time")
-    listings = bl.refresh_listings(detections(spark, root), DEFAULT)
-    labelled = label(ev, seconds_to_micros("unix_time"), listings)
+    labelled = _detected_lately(ev, detections(spark, root))
     hourly = (labelled.groupBy(floor_to("unix_time", 3600).alias("h"))
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.count(F.when(F.col("is_bot"), F.lit(1))).alias("bot_requests")))

@@ -9,7 +9,7 @@ in ``botsieve.streaming``; the functions here are their batch definitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT
@@ -21,7 +21,9 @@ from botsieve.functions.timebuckets import floor_to, window_starts_of_pane
 from botsieve.operators.blocklist import compact
 from botsieve.operators.detection import flagged
 from botsieve.operators.labels import label, seconds_to_micros
+from botsieve.operators.marks import label_by_marks
 from botsieve.operators.windows import arrival_time_profiles, event_time_profiles
+from botsieve.session import cut_lineage
 from botsieve.sources.kafka import (RECORD_COLUMNS, decoded_events, decoded_records, distinct_records,
                                     malformed_records, payload_text)
 from botsieve.sources.tables import KAFKA_RECORDS, PARTNER_LINES, blocklist_rows, read_table
@@ -101,21 +103,23 @@ def source_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return _lines(spark, root)
 
 
-def _decoded_lines(spark: SparkSession, root: str) -> DataFrame:
-    return decode_partner_lines(_lines(spark, root), F.col("value"))
+def partner_events(spark: SparkSession, root: str, *columns: str | Column) -> DataFrame:
+    """Each partner line that decodes, once: file_name, line_no and ``columns`` of type, ip, url and unix_time.
+
+    Lines are decoded where they are read, so that only ``columns`` move to find repeated lines.
+    """
+    lines = read_table(spark, root, PARTNER_LINES).select(*LINE_KEY, "value")
+    return decode_partner_lines(lines, F.col("value")).where("ok").select(*LINE_KEY, *columns).distinct()
 
 
 def decode_partner_events(spark: SparkSession, root: str) -> DataFrame:
     """Partner lines that decode, as typed events."""
-    return (_decoded_lines(spark, root).where("ok")
-            .select("file_name", "line_no", "type", "ip", "url", "unix_time"))
+    return partner_events(spark, root, "type", "ip", "url", "unix_time")
 
 
 def land_partner_events(spark: SparkSession, root: str) -> DataFrame:
     """Partner events as landed: typed fields plus is_click."""
-    return (_decoded_lines(spark, root).where("ok")
-            .select("file_name", "line_no", "type", "ip", "url", "unix_time",
-                    is_click("type").alias("is_click")))
+    return decode_partner_events(spark, root).withColumn("is_click", is_click("type"))
 
 
 def partner_file_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -134,20 +138,20 @@ def partner_file_stats(spark: SparkSession, root: str) -> DataFrame:
 def detect_bots_partner_feed(spark: SparkSession, root: str) -> DataFrame:
     """Flagged (ip, window) of the partner feed, with distinct urls in place of categories.
 
-    Urls are not collected into sets: a busy address can send millions of
-    distinct urls per window. Distinct (ip, pane, url) rows are formed first,
-    and the per-window distinct count is a two-phase aggregation keyed by
-    (ip, window, url), so no single row or task holds a window's urls.
+    Requests are first combined per (ip, minute, url). A url is new to the windows that start
+    after its previous minute, so counting those gives the distinct urls, and no url is copied
+    into windows or collected into a set.
     """
     ev = with_counters(decode_partner_events(spark, root), action="type")
     size, slide = DEFAULT.window_seconds, DEFAULT.slide_seconds
     panes = (ev.groupBy("ip", floor_to("unix_time", slide).alias("pane"), "url")
              .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views")))
-    spread = panes.select("ip", "url", "clicks", "views",
-                          F.explode(window_starts_of_pane("pane", slide, size, slide)).alias("ws"))
+    before = F.lag("pane").over(Window.partitionBy("ip", "url").orderBy("pane"))
+    spread = panes.select("ip", "clicks", "views", "pane", before.alias("before")).select(
+        "ip", "clicks", "views", "before", F.explode(window_starts_of_pane("pane", slide, size, slide)).alias("ws"))
     windows = (spread.groupBy("ip", "ws")
                .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
-                    F.countDistinct("url").alias("n_urls")))
+                    F.count_if(F.col("before").isNull() | (F.col("before") < F.col("ws"))).alias("n_urls")))
     return (windows.where(is_bot("clicks", "views", "n_urls", DEFAULT))
             .select("ip", F.timestamp_seconds("ws").alias("window_start"),
                     F.timestamp_seconds(F.col("ws") + F.lit(size)).alias("window_end"),
@@ -175,3 +179,22 @@ def detect_bots_event_time(spark: SparkSession, root: str) -> DataFrame:
 def detect_bots_arrival_time(spark: SparkSession, root: str) -> DataFrame:
     """Flagged (ip, arrival-time window) of the topic's events (arrival = record timestamp)."""
     return flagged(arrival_time_profiles(_kafka_events_with_counters(spark, root)))
+
+
+def label_events_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic event with is_bot: whether a window that ended in the last ten minutes flagged its address.
+
+    Windows and labels go by arrival time, so what arrives later never changes a label.
+    """
+    records = read_table(spark, root, KAFKA_RECORDS).select("topic", "partition", "offset", F.col("timestamp").alias("arrival_time"),
+                                                            utf8_text("value").alias("text"))
+    columns = ["topic", "partition", "offset", "unix_time", "category_id", "ip", "typeID", "arrival_time"]
+    events = cut_lineage(decode_event_text(records, F.col("text")).where("ok").select(columns).distinct(), "topic-events")
+    return label_by_arrival(events, flagged(arrival_time_profiles(with_counters(events))))
+
+
+def label_by_arrival(events: DataFrame, flagged_windows: DataFrame) -> DataFrame:
+    """Events with is_bot: each flagged window lists its address from its end on, for the time to live."""
+    ends = flagged_windows.select("ip", F.unix_micros("window_end").alias("listed_from"))
+    return label_by_marks(events, F.unix_micros("arrival_time"), ends, "listed_from",
+                          DEFAULT.ttl_seconds * 1_000_000, DEFAULT.slide_seconds * 1_000_000)
