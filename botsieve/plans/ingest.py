@@ -22,7 +22,7 @@ from botsieve.operators.blocklist import compact
 from botsieve.operators.detection import flagged
 from botsieve.operators.labels import label, seconds_to_micros
 from botsieve.operators.marks import label_by_marks
-from botsieve.operators.windows import arrival_time_profiles, event_time_profiles
+from botsieve.operators.windows import arrival_time_profiles, event_time_profiles, within_timestamps
 from botsieve.session import cut_lineage
 from botsieve.sources.kafka import (RECORD_COLUMNS, decoded_events, decoded_records, distinct_records,
                                     malformed_records, payload_text)
@@ -135,16 +135,16 @@ def partner_file_stats(spark: SparkSession, root: str) -> DataFrame:
                  F.max("copies").alias("deliveries")))
 
 
-def detect_bots_partner_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Flagged (ip, window) of the partner feed, with distinct urls in place of categories.
+def partner_windows(events: DataFrame) -> DataFrame:
+    """Partner events (type, ip, url, unix_time) per (ip, window): clicks, views, n_urls (distinct) and is_bot.
 
     Requests are first combined per (ip, minute, url). A url is new to the windows that start
     after its previous minute, so counting those gives the distinct urls, and no url is copied
     into windows or collected into a set.
     """
-    ev = with_counters(decode_partner_events(spark, root), action="type")
     size, slide = DEFAULT.window_seconds, DEFAULT.slide_seconds
-    panes = (ev.groupBy("ip", floor_to("unix_time", slide).alias("pane"), "url")
+    timed = with_counters(events.where(within_timestamps("unix_time")), action="type")
+    panes = (timed.groupBy("ip", floor_to("unix_time", slide).alias("pane"), "url")
              .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views")))
     before = F.lag("pane").over(Window.partitionBy("ip", "url").orderBy("pane"))
     spread = panes.select("ip", "clicks", "views", "pane", before.alias("before")).select(
@@ -152,10 +152,14 @@ def detect_bots_partner_feed(spark: SparkSession, root: str) -> DataFrame:
     windows = (spread.groupBy("ip", "ws")
                .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
                     F.count_if(F.col("before").isNull() | (F.col("before") < F.col("ws"))).alias("n_urls")))
-    return (windows.where(is_bot("clicks", "views", "n_urls", DEFAULT))
-            .select("ip", F.timestamp_seconds("ws").alias("window_start"),
-                    F.timestamp_seconds(F.col("ws") + F.lit(size)).alias("window_end"),
-                    "clicks", "views", "n_urls"))
+    return windows.select("ip", F.timestamp_seconds("ws").alias("window_start"),
+                          F.timestamp_seconds(F.col("ws") + F.lit(size)).alias("window_end"),
+                          "clicks", "views", "n_urls", is_bot("clicks", "views", "n_urls", DEFAULT).alias("is_bot"))
+
+
+def detect_bots_partner_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged (ip, window) of the partner feed, with distinct urls in place of categories."""
+    return partner_windows(decode_partner_events(spark, root)).where("is_bot").drop("is_bot")
 
 
 def store_labelled_partner_events(spark: SparkSession, root: str) -> DataFrame:
@@ -190,11 +194,11 @@ def label_events_on_arrival(spark: SparkSession, root: str) -> DataFrame:
                                                             utf8_text("value").alias("text"))
     columns = ["topic", "partition", "offset", "unix_time", "category_id", "ip", "typeID", "arrival_time"]
     events = cut_lineage(decode_event_text(records, F.col("text")).where("ok").select(columns).distinct(), "topic-events")
-    return label_by_arrival(events, flagged(arrival_time_profiles(with_counters(events))))
+    return label_by_arrival(events)
 
 
-def label_by_arrival(events: DataFrame, flagged_windows: DataFrame) -> DataFrame:
-    """Events with is_bot: each flagged window lists its address from its end on, for the time to live."""
-    ends = flagged_windows.select("ip", F.unix_micros("window_end").alias("listed_from"))
+def label_by_arrival(events: DataFrame) -> DataFrame:
+    """Events with is_bot: each flagged window of arrivals lists its address from its end on, for the time to live."""
+    ends = flagged(arrival_time_profiles(with_counters(events))).select("ip", F.unix_micros("window_end").alias("listed_from"))
     return label_by_marks(events, F.unix_micros("arrival_time"), ends, "listed_from",
                           DEFAULT.ttl_seconds * 1_000_000, DEFAULT.slide_seconds * 1_000_000)

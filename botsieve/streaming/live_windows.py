@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.functions.timebuckets import pane_width, window_starts_of_pane
@@ -27,7 +28,7 @@ LISTED_PARTITIONS = 1000            # a batch that touches more table partitions
 DATED_UNTIL = 4_102_444_800         # 2100; times outside 1970 to 2100 share one table partition
 
 
-def read_partitions(folder: str, column: str, values: DataFrame, schema: str) -> DataFrame:
+def read_partitions(folder: str, column: str, values: DataFrame, schema: str | StructType) -> DataFrame:
     """Rows of the table at ``folder`` in the partitions of ``column`` that ``values`` holds."""
     spark = values.sparkSession
     found = [str(r[0]) for r in values.distinct().limit(LISTED_PARTITIONS + 1).collect()]
@@ -56,7 +57,8 @@ class RecordLog:
         write_batch(unseen.select(*RECORD_KEY, "offset_block"), self.folder, batch_id, "offset_block")
 
 
-def _period(seconds: Column, width: int) -> Column:
+def period_of(seconds: Column, width: int) -> Column:
+    """Number of the period that holds an epoch second; -1 for all times outside 1970 to 2100."""
     return F.when(seconds.between(0, DATED_UNTIL), F.floor(seconds / width)).otherwise(-1).cast("bigint")
 
 
@@ -82,8 +84,8 @@ class LiveWindows:
         panes = pane_profiles(unseen, self.time_col, size, slide).persist()
         try:
             self.records.add(unseen, batch_id)
-            write_batch(panes.withColumn("period", _period(F.col("pane_start"), size)), self.panes, batch_id, "period")
-            periods = panes.select(F.explode(F.array(*[_period(F.col("pane_start") + d, size) for d in (-size, 0, size)])))
+            write_batch(panes.withColumn("period", period_of(F.col("pane_start"), size)), self.panes, batch_id, "period")
+            periods = panes.select(F.explode(F.array(*[period_of(F.col("pane_start") + d, size) for d in (-size, 0, size)])))
             stored = read_partitions(self.panes, "period", periods, "ip string, pane_start bigint, clicks bigint, "
                                      "views bigint, categories array<bigint>, period bigint, batch_id bigint")
             starts = window_starts_of_pane("pane_start", pane_width(size, slide), size, slide)

@@ -6,7 +6,9 @@
 * arrival-time detection: windows over the record timestamp, an
   insert-if-absent blocklist and a console feed of each slide's addresses;
 * ingest: topic records or partner files decoded and landed, failures
-  quarantined.
+  quarantined;
+* labels and request-rate listings: tables derived again, as events arrive, for
+  the periods that these change.
 
 Every query gets a stable checkpoint folder, so after a stop it resumes from
 its committed offsets and state; sinks are idempotent on ``batch_id``.
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,7 +27,10 @@ from botsieve.functions.counters import with_counters
 from botsieve.functions.decode import decode_events, decode_partner_lines, utf8_text
 from botsieve.functions.rules import is_bot
 from botsieve.operators.windows import within_timestamps
+from botsieve.plans.ingest import label_by_arrival, partner_windows
+from botsieve.plans.partners import hot_window_ends, label_by_request_rate
 from botsieve.session import checkpoint_root
+from botsieve.streaming.live_tables import LiveTables
 from botsieve.streaming.live_windows import RECORD_KEY, LiveWindows, RecordLog
 from botsieve.streaming.sinks import DetectionLogSink, EventTableSink, InsertIfAbsentSink
 
@@ -198,28 +203,52 @@ def release_stream(detections: DataFrame, config: DetectionConfig = DEFAULT,
         "last_detected_at")
 
 
-def rate_listing_stream(events: DataFrame, config: DetectionConfig = DEFAULT,
-                        watermark: str = "10 minutes") -> DataFrame:
-    """Streaming request-rate listings: hot 10-second windows (more than the rate
-    limit of events) chained into listings that close after 600 quiet seconds.
+def rate_listings(events: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
+    """Listings by the request-rate rule: one row per burst window, from its end until the time to live is over.
 
-    The first aggregation counts events per (ip, 10-second window sliding by one
-    second); its hot windows are placed at their end and grouped into sessions
-    with a gap of the TTL, so hot windows less than the TTL apart share a
-    listing. In append mode each listing is emitted once, when the watermark
-    passes its release: ip, listed_at (end of the first hot window),
-    released_at (end of the last plus the TTL) and n_windows.
+    An address is listed while any of its rows covers the instant.
     """
-    timed = events.withColumn("event_time", F.timestamp_seconds("unix_time")).withWatermark("event_time", watermark)
-    window = F.window("event_time", f"{config.rate_seconds} seconds", "1 second")
-    hot = (timed.groupBy("ip", window.alias("w")).agg(F.count(F.lit(1)).alias("requests"))
-           .where(F.col("requests") > F.lit(config.rate_limit))
-           .select("ip", F.window_time("w").alias("hot_time")))
-    sessions = (hot.groupBy("ip", F.session_window("hot_time", f"{config.ttl_seconds} seconds"))
-                .agg(F.min("hot_time").alias("first_hot"), F.max("hot_time").alias("last_hot"),
-                     F.count(F.lit(1)).alias("n_windows")))
-    one_micro = F.make_interval(secs=F.lit(0.000001))
-    return sessions.select(
-        "ip", (F.col("first_hot") + one_micro).alias("listed_at"),
-        (F.col("last_hot") + one_micro + F.make_interval(secs=F.lit(config.ttl_seconds))).alias("released_at"),
-        "n_windows")
+    ends = hot_window_ends(events, config).where(within_timestamps("window_end"))
+    until = F.timestamp_seconds(F.col("window_end") + config.ttl_seconds)
+    return ends.select("ip", F.timestamp_seconds("window_end").alias("listed_at"), until.alias("expires_at"),
+                       F.col("window_end").alias("second"))
+
+
+def _start_tables(rows: DataFrame, seconds: Column, tables: dict, query_name: str, available_now: bool,
+                  checkpoint: str | None) -> StreamingQuery:
+    checkpoint = checkpoint_for(rows.sparkSession, query_name, checkpoint)
+    writer = (rows.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
+              .foreachBatch(LiveTables(os.path.join(checkpoint, "tables"), seconds, tables)))
+    return _trigger(writer, DEFAULT.trigger_interval, available_now).start()
+
+
+def start_partner_labelling(spark: SparkSession, folder: str, events_path: str, blocklist_path: str, windows_path: str,
+                            query_name: str = "partner_labelling", available_now: bool = False,
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Detect bots in partner files as they land.
+
+    Keeps three tables: every event with is_bot by the request-rate rule, the listings by that
+    rule (from the batch in which a burst arrives), and the profile and verdict of every window.
+    """
+    lines = partner_file_lines(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    events = decode_partner_lines(lines, F.col("value")).where("ok").drop("ok", "value")
+    tables = {events_path: lambda ev: label_by_request_rate(ev).withColumn("second", F.col("unix_time")),
+              blocklist_path: rate_listings,
+              windows_path: lambda ev: partner_windows(ev).withColumn("second", F.unix_seconds("window_end"))}
+    return _start_tables(events, F.col("unix_time"), tables, query_name, available_now, checkpoint)
+
+
+def start_rate_listing(records: DataFrame, blocklist_path: str, query_name: str = "rate_listing",
+                       available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
+    """List addresses of topic records by the request-rate rule while they are active."""
+    events = decoded_record_stream(records).where("ok").select(*RECORD_KEY, "ip", "unix_time")
+    return _start_tables(events, F.col("unix_time"), {blocklist_path: rate_listings}, query_name, available_now, checkpoint)
+
+
+def start_topic_labelling(records: DataFrame, events_path: str, query_name: str = "topic_labelling",
+                          available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
+    """Store every topic event with whether its address was listed when it arrived."""
+    events = decoded_record_stream(records).where("ok").drop("ok", "value_text")
+    arrived = F.unix_seconds("arrival_time")
+    return _start_tables(events, arrived, {events_path: lambda ev: label_by_arrival(ev).withColumn("second", arrived)},
+                         query_name, available_now, checkpoint)

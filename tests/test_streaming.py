@@ -141,47 +141,59 @@ def test_release_stream_emits_each_release_once(spark, tmp_dir):
     assert got == [1900, 2600]
 
 
-def test_rate_listing_stream_matches_batch_rule(spark, tmp_dir):
-    from botsieve.streaming.pipelines import rate_listing_stream
-    src = os.path.join(tmp_dir, "src")
-    burst = [(T0 + 100 + i % 8, 1000, "9.9.9.9", "view") for i in range(25)]        # one burst
-    later = [(T0 + 650 + i % 5, 1000, "9.9.9.9", "view") for i in range(22)]        # within 600 s: same listing
-    apart = [(T0 + 2000 + i % 3, 1000, "9.9.9.9", "view") for i in range(30)]       # a new listing
-    quiet = [(T0 + 100 + 20 * i, 1000, "8.8.8.8", "view") for i in range(30)]       # never hot
-    _drop(spark, src, "a", burst + quiet)
-    _drop(spark, src, "b", later, start_offset=100)
-    _drop(spark, src, "c", apart, start_offset=200)
-    _drop(spark, src, "d", [(T0 + 9000, 1000, "1.1.1.1", "view")], start_offset=300)
-    events = with_counters(pipelines.decoded_record_stream(_stream(spark, src)).where("ok"))
-    q = (rate_listing_stream(events).writeStream.format("memory").queryName("t_rate").outputMode("append")
-         .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r.ip, r.a - T0, r.b - T0, r.n) for r in spark.table("t_rate").select(
-        "ip", F.unix_seconds("listed_at").alias("a"), F.unix_seconds("released_at").alias("b"),
-        F.col("n_windows").alias("n")).collect())
-    # batch definition on the same events
-    every = burst + later + apart + quiet + [(T0 + 9000, 1000, "1.1.1.1", "view")]
-    per_second = {}
-    for t, _, ip, _ in every:
-        per_second[(ip, t)] = per_second.get((ip, t), 0) + 1
-    hot_ends = {}
-    for (ip, t) in per_second:
-        for w in range(t - 9, t + 1):
-            n = sum(per_second.get((ip, u), 0) for u in range(w, w + 10))
-            if n > 20:
-                hot_ends.setdefault(ip, set()).add(w + 10)
-    want = []
-    for ip, ends in hot_ends.items():
-        ends = sorted(ends)
-        first = prev = ends[0]
-        count = 0
-        for e in ends:
-            if e - prev >= 600:
-                want.append((ip, first - T0, prev + 600 - T0, count))
-                first, count = e, 0
-            prev, count = e, count + 1
-        want.append((ip, first - T0, prev + 600 - T0, count))
-    assert got == sorted(want)
+def test_rate_listing_appears_with_the_burst(spark, tmp_dir):
+    # made-up traffic: a burst in the first batch, the same records again, then its last events and a quiet address
+    burst = [(T0 + 100 + i % 8, 1000, "9.9.9.9", "view") for i in range(25)]
+    half = [(T0 + 2000, 1000, "7.7.7.7", "view")] * 11
+    path, src = os.path.join(tmp_dir, "blocklist"), os.path.join(tmp_dir, "src")
+
+    def listed(second):
+        rows = spark.read.parquet(path).where((F.unix_seconds("listed_at") <= second) & (second < F.unix_seconds("expires_at")))
+        return {r.ip for r in rows.select("ip").collect()}
+
+    for name, rows, offset in (("a", burst + half, 0), ("b", half, 25), ("c", half, 100)):
+        _drop(spark, src, name, rows, offset)
+        pipelines.start_rate_listing(_stream(spark, src), path, available_now=True,
+                                     checkpoint=os.path.join(tmp_dir, "ck")).awaitTermination()
+        last = T0 + 107 + 10 + 599      # an end at most ten seconds after the burst, and the time to live
+        assert listed(T0 + 108) == {"9.9.9.9"} and listed(last + 1) == set()
+        assert listed(T0 + 2005) == ({"7.7.7.7"} if name == "c" else set())     # redelivered records count once
+
+
+def test_live_labels_equal_batch_labels(spark, sf0001, tmp_dir):
+    from botsieve.plans import ingest, partners
+    lines = spark.read.parquet(os.path.join(sf0001, "partner_lines.parquet")).distinct().orderBy("file_name", "line_no").collect()
+    texts = {}
+    for r in lines:
+        texts.setdefault(r.file_name.rsplit("/", 1)[1], []).append(r.value)
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    names = sorted(texts, reverse=True)
+    for name in names:
+        with open(os.path.join(landing, name), "w", newline="") as f:
+            f.write("\n".join(texts[name]) + "\n")
+    out = {name: os.path.join(tmp_dir, name) for name in ("events", "listings", "windows", "topic")}
+    pipelines.start_partner_labelling(spark, landing, out["events"], out["listings"], out["windows"], available_now=True,
+                                      checkpoint=os.path.join(tmp_dir, "ck"),
+                                      max_files_per_trigger=-(-len(names) // 3)).awaitTermination()
+
+    def rows(df, *columns):
+        return sorted(tuple(r) for r in df.select(*columns).collect())
+
+    name = F.substring_index("file_name", "/", -1)
+    assert rows(spark.read.parquet(out["events"]), name, "line_no", "is_bot") == rows(
+        partners.label_partner_traffic(spark, sf0001), name, "line_no", "is_bot")
+    columns = ["ip", F.unix_seconds("window_start"), "clicks", "views", "n_urls"]
+    assert rows(spark.read.parquet(out["windows"]).where("is_bot"), *columns) == rows(
+        ingest.detect_bots_partner_feed(spark, sf0001), *columns)
+
+    records = spark.read.parquet(os.path.join(sf0001, "kafka_records.parquet"))
+    halves = [records.where(F.col("offset") % 2 == k) for k in (1, 0)]
+    stream = _ordered_stream(spark, os.path.join(tmp_dir, "src"), halves)
+    pipelines.start_topic_labelling(stream, out["topic"], available_now=True,
+                                    checkpoint=os.path.join(tmp_dir, "ck_topic")).awaitTermination()
+    key = ["partition", "offset", "is_bot"]
+    assert rows(spark.read.parquet(out["topic"]), *key) == rows(ingest.label_events_on_arrival(spark, sf0001), *key)
 
 
 def test_arrival_time_detection_lists_once_and_prints(spark, tmp_dir):
