@@ -119,7 +119,7 @@ def missed_spans(ev: DataFrame, log: DataFrame, config: DetectionConfig = DEFAUL
 
 def missed_listings(spark: SparkSession, root: str) -> DataFrame:
     """When the detection log failed to list addresses that their traffic gave away."""
-    ev = cut_lineage(events(spark, root).select("event_id", "ip", "unix_time", "category_id", "clicks", "views"), "events")
+    ev = cut_lineage(events(spark, root), "events")
     return missed_spans(ev, detections(spark, root))
 
 
@@ -190,7 +190,7 @@ def detection_latency_by_rule(spark: SparkSession, root: str) -> DataFrame:
     late = F.unix_micros("detected_at")
     log = detections(spark, root).where(F.col("rule").isin(*RULES)).select(
         "ip", "rule", late.alias("d"), (step_number(late + (minute * US - 1), minute * US) * minute).alias("window_end"))
-    tips = _tipping_times(events(spark, root).drop("typeID"), log.select("ip", "window_end").distinct(), DEFAULT)
+    tips = _tipping_times(events(spark, root), log.select("ip", "window_end").distinct(), DEFAULT)
     tip = F.coalesce(*[F.when(F.col("rule") == rule, F.col(rule)) for rule in RULES])
     delays = log.join(tips, ["ip", "window_end"]).select("rule", (F.col("d") - tip * US).alias("delay")).where("delay >= 0")
     rules = spark.createDataFrame([(rule,) for rule in RULES], "rule string")

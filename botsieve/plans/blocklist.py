@@ -214,7 +214,7 @@ def merge_detections_into_blocklist(spark: SparkSession, root: str) -> DataFrame
 
 def label_events(spark: SparkSession, root: str) -> DataFrame:
     """Every event with is_bot: its address was listed (refresh policy) at its time."""
-    ev = events(spark, root, counters=False).select("event_id", "ip", "unix_time", "typeID")
+    ev = events(spark, root, "ip", "unix_time", "typeID")
     return _detected_lately(ev, detections(spark, root))
 
 
@@ -227,7 +227,7 @@ def _detected_lately(ev: DataFrame, log: DataFrame) -> DataFrame:
 
 def bot_traffic_share_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per event-time hour: requests, those from listed addresses, and their share."""
-    ev = events(spark, root, counters=False).select("event_id", "ip", "unix_time")
+    ev = events(spark, root, "ip", "unix_time")
     labelled = _detected_lately(ev, detections(spark, root))
     hourly = (labelled.groupBy(floor_to("unix_time", 3600).alias("h"))
               .agg(F.count(F.lit(1)).alias("requests"),
@@ -238,7 +238,7 @@ def bot_traffic_share_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def blocked_traffic_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Per list and address: events (and clicks) that arrived while the list held it."""
-    ev = events(spark, root).select("event_id", "ip", "unix_time", "clicks")
+    ev = events(spark, root, "ip", "unix_time", "clicks")
     listings = bl.compact(blocklist_rows(spark, root), ["list_name", "ip"])
     hits = covered_by_listing(ev, seconds_to_micros("unix_time"), listings, ["list_name"])
     return (hits.groupBy("list_name", "ip")

@@ -15,7 +15,7 @@ from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.operators import detection as det
 from botsieve.operators.windows import (arrival_time_profiles, event_time_profiles,
                                         millisecond_profiles)
-from botsieve.sources.tables import events
+from botsieve.sources.tables import PROFILE_COLUMNS, events
 
 # Complete ad events, one row per event id, with click and view counters.
 CLEAN_EVENTS_SQL = """
@@ -150,7 +150,7 @@ def window_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 def window_arrival_time(spark: SparkSession, root: str) -> DataFrame:
     """Profile per ip and 10-minute arrival-time window, as an ingestion-time path sees it."""
-    return arrival_time_profiles(events(spark, root, ["arrival_time"]))
+    return arrival_time_profiles(events(spark, root, "ip", "category_id", "clicks", "views", "arrival_time"))
 
 
 def window_millisecond_reading(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +230,7 @@ def click_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def path_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Addresses flagged by exactly one of the event-time and arrival-time paths."""
-    ev = events(spark, root, ["arrival_time"])
+    ev = events(spark, root, *PROFILE_COLUMNS, "arrival_time")
     by_event = det.flagged(event_time_profiles(ev)).select("ip").distinct() \
         .withColumn("event_time", F.lit(True))
     by_arrival = det.flagged(arrival_time_profiles(ev)).select("ip").distinct() \

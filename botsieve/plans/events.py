@@ -88,12 +88,12 @@ def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
 
 def action_counters(spark: SparkSession, root: str) -> DataFrame:
     """Each event with click and view counters (exactly 'click' is a click)."""
-    return events(spark, root).select("event_id", "unix_time", "category_id", "ip", "clicks", "views")
+    return events(spark, root, "unix_time", "category_id", "ip", "clicks", "views")
 
 
 def event_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Each event's epoch-second number as an event-time timestamp."""
-    return events(spark, root, counters=False).select(
+    return events(spark, root, "unix_time").select(
         "event_id", "unix_time", F.timestamp_seconds("unix_time").alias("event_time"))
 
 
@@ -106,14 +106,14 @@ def event_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def sum_clicks_views(spark: SparkSession, root: str) -> DataFrame:
     """Total clicks, views and requests per ip over the whole log."""
-    return (events(spark, root).groupBy("ip")
+    return (events(spark, root, "ip", "clicks", "views").groupBy("ip")
             .agg(F.sum("clicks").alias("clicks"), F.sum("views").alias("views"),
                  F.count(F.lit(1)).alias("requests")))
 
 
 def distinct_categories(spark: SparkSession, root: str) -> DataFrame:
     """The exact sorted set of categories each ip requested, and its size."""
-    per = (events(spark, root, counters=False).groupBy("ip")
+    per = (events(spark, root, "ip", "category_id").groupBy("ip")
            .agg(F.sort_array(F.collect_set("category_id")).alias("categories")))
     return per.select("ip", "categories", F.size("categories").cast("bigint").alias("n_categories"))
 
@@ -132,7 +132,7 @@ def ip_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event-time hour: requests, clicks, views, distinct addresses, click share."""
-    per = (events(spark, root).groupBy(floor_to("unix_time", 3600).alias("h"))
+    per = (events(spark, root, "ip", "unix_time", "clicks", "views").groupBy(floor_to("unix_time", 3600).alias("h"))
            .agg(F.count(F.lit(1)).alias("requests"), F.sum("clicks").alias("clicks"),
                 F.sum("views").alias("views"), F.countDistinct("ip").alias("distinct_ips")))
     return per.select(F.timestamp_seconds("h").alias("hour"), "requests", "clicks", "views", "distinct_ips",
@@ -141,7 +141,7 @@ def hourly_traffic_report(spark: SparkSession, root: str) -> DataFrame:
 
 def category_click_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per content category: requests, clicks, click share and distinct addresses."""
-    per = (events(spark, root).groupBy("category_id")
+    per = (events(spark, root, "ip", "category_id", "clicks").groupBy("category_id")
            .agg(F.count(F.lit(1)).alias("requests"), F.sum("clicks").alias("clicks"),
                 F.countDistinct("ip").alias("distinct_ips")))
     return per.select("category_id", "requests", "clicks", (F.col("clicks") / F.col("requests")).alias("click_share"),
@@ -150,7 +150,7 @@ def category_click_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def top_ips_per_hour(spark: SparkSession, root: str, k: int = TOP_IPS_PER_HOUR) -> DataFrame:
     """The ``k`` busiest addresses of each event-time hour (ties by ip in byte order)."""
-    per = (events(spark, root, counters=False)
+    per = (events(spark, root, "ip", "unix_time")
            .groupBy(floor_to("unix_time", 3600).alias("h"), "ip")
            .agg(F.count(F.lit(1)).alias("requests")))
     order = [F.col("requests").desc(), F.encode(F.col("ip"), "UTF-8").asc()]
@@ -160,7 +160,7 @@ def top_ips_per_hour(spark: SparkSession, root: str, k: int = TOP_IPS_PER_HOUR)
 
 def late_events_audit(spark: SparkSession, root: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Events that reached the bus more than ``late_after`` seconds after their event time."""
-    ev = events(spark, root, ["arrival_time"], counters=False)
+    ev = events(spark, root, "ip", "unix_time", "arrival_time")
     # decimals, since client times may be near the limits of 64 bits
     lag_us = (F.unix_micros("arrival_time").cast("decimal(20,0)")
               - F.col("unix_time").cast("decimal(20,0)") * F.lit(1_000_000).cast("decimal(7,0)"))
@@ -177,7 +177,7 @@ def arrival_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     partial aggregation per task and a small merge; its rank error is about
     1/``accuracy`` of the hour's events.
     """
-    ev = events(spark, root, ["arrival_time"], counters=False)
+    ev = events(spark, root, "unix_time", "arrival_time")
     arrival_us = F.unix_micros("arrival_time")
     lag = F.try_subtract(arrival_us, F.try_multiply(F.col("unix_time"), F.lit(1_000_000).cast("bigint"))) / F.lit(1e6)
     per = (ev.select(floor_to(arrival_us, 3_600_000_000).alias("h"), lag.alias("lag"))
@@ -192,7 +192,7 @@ def distinct_ips_per_minute(spark: SparkSession, root: str, rsd: float = 0.01) -
     """Per event-time minute: exact requests and an approximate count of distinct
     addresses (HyperLogLog++, relative standard deviation ``rsd``), never above
     the request count."""
-    per = (events(spark, root, counters=False).groupBy(floor_to("unix_time", 60).alias("m"))
+    per = (events(spark, root, "ip", "unix_time").groupBy(floor_to("unix_time", 60).alias("m"))
            .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).alias("approx_ips")))
     return per.select(F.timestamp_seconds("m").alias("minute"), "requests",
                       F.least(F.col("approx_ips"), F.col("requests")).alias("distinct_ips"))
@@ -201,7 +201,7 @@ def distinct_ips_per_minute(spark: SparkSession, root: str, rsd: float = 0.01) -
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Events in the bus format: event_id and a JSON object with exactly
     unix_time, category_id, ip and typeID, in that order."""
-    ev = events(spark, root, counters=False)
+    ev = events(spark, root, "unix_time", "category_id", "ip", "typeID")
     line = F.to_json(F.struct("unix_time", "category_id", "ip", "typeID"))
     return ev.select("event_id", line.alias("line"))
 

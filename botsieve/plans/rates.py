@@ -89,7 +89,7 @@ def _rate_windows(ev: DataFrame, seconds: int) -> DataFrame:
 
 def rule_request_rate(spark: SparkSession, root: str) -> DataFrame:
     """(ip, 10-second window sliding by one second) with more than 20 requests."""
-    rate = _rate_windows(events(spark, root, counters=False), DEFAULT.rate_seconds)
+    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
     return (rate.where(F.col("requests") > F.lit(DEFAULT.rate_limit))
             .select("ip", F.timestamp_seconds("w").alias("window_start"),
                     F.timestamp_seconds(F.col("w") + F.lit(DEFAULT.rate_seconds)).alias("window_end"),
@@ -98,7 +98,7 @@ def rule_request_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_rate_per_ip(spark: SparkSession, root: str) -> DataFrame:
     """Each address's largest 10-second request count and the first window reaching it."""
-    rate = _rate_windows(events(spark, root, counters=False), DEFAULT.rate_seconds)
+    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
     best = rate.groupBy("ip").agg(F.max(F.struct(F.col("requests"), (-F.col("w")).alias("neg_w"))).alias("best"))
     return best.select("ip", F.col("best.requests").alias("peak_requests"),
                        F.timestamp_seconds(-F.col("best.neg_w")).alias("peak_window_start"))
@@ -108,7 +108,7 @@ def detect_bots_request_rate(spark: SparkSession, root: str) -> DataFrame:
     """Listings by the request-rate rule: an address is listed from the end of its
     first hot 10-second window and released 600 s after the end of its last,
     hot windows less than 600 s apart sharing one listing."""
-    rate = _rate_windows(events(spark, root, counters=False), DEFAULT.rate_seconds)
+    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
     hot_ends = (rate.where(F.col("requests") > F.lit(DEFAULT.rate_limit))
                 .select("ip", (F.col("w") + F.lit(DEFAULT.rate_seconds)).alias("e")))
     runs = gap_runs(hot_ends, ["ip"], "e", DEFAULT.ttl_seconds, bucket=HOUR, strict=True,
@@ -147,7 +147,7 @@ def transition_pairs(ev: DataFrame, max_gap: int = DEFAULT.window_seconds) -> Da
 
 def transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per ip, 10-minute window (by the later event) and category pair: transition count."""
-    pairs = transition_pairs(events(spark, root, counters=False))
+    pairs = transition_pairs(events(spark, root, "ip", "unix_time", "category_id"))
     size, slide = DEFAULT.window_seconds, DEFAULT.slide_seconds
     panes = (pairs.groupBy("ip", floor_to("unix_time", slide).alias("pane"), "from_category", "to_category")
              .agg(F.count(F.lit(1)).alias("n")))
@@ -160,7 +160,7 @@ def transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def top_transitions(spark: SparkSession, root: str, k: int = TOP_TRANSITIONS) -> DataFrame:
     """The ``k`` most frequent category-to-category moves across all addresses."""
-    pairs = transition_pairs(events(spark, root, counters=False))
+    pairs = transition_pairs(events(spark, root, "ip", "unix_time", "category_id"))
     counted = pairs.groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k(counted, [F.col("n").desc(), F.col("from_category").asc(), F.col("to_category").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "from_category", "to_category", "n")

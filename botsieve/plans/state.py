@@ -24,7 +24,7 @@ from botsieve.operators.detection import flagged
 from botsieve.operators.intervals import interval_groups
 from botsieve.operators.windows import arrival_time_profiles, event_time_profiles
 from botsieve.plans.ingest import _kafka_events_with_counters
-from botsieve.sources.tables import events
+from botsieve.sources.tables import PROFILE_COLUMNS, events
 
 MINUTE_US = 60_000_000
 
@@ -40,7 +40,7 @@ def state_timeout(spark: SparkSession, root: str) -> DataFrame:
     10 minutes, however busy the address.
     """
     idle = DEFAULT.window_seconds
-    ev = events(spark, root, counters=False)
+    ev = events(spark, root, "ip", "unix_time")
     buckets = (ev.groupBy("ip", floor_to("unix_time", idle).alias("b"))
                .agg(F.min("unix_time").alias("first_t"), F.max("unix_time").alias("last_t"),
                     F.count(F.lit(1)).alias("n")))
@@ -74,7 +74,7 @@ def watermark_accepted(ev: DataFrame, delay_seconds: int = 600, batch_us: int =
 
 def watermark_late_data(spark: SparkSession, root: str) -> DataFrame:
     """Event-time window profiles of the events a 10-minute watermark accepts."""
-    ev = events(spark, root, ["arrival_time"])
+    ev = events(spark, root, *PROFILE_COLUMNS, "arrival_time")
     return event_time_profiles(watermark_accepted(ev, DEFAULT.window_seconds))
 
 

@@ -33,31 +33,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def complete_events(raw: DataFrame) -> DataFrame:
-    """Ad events with all four event fields present, each event id once.
-
-    ``raw`` must include event_id; rows sharing an event id are identical copies.
-    """
-    return (raw
-            .where(F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
-                   & F.col("ip").isNotNull() & F.col("typeID").isNotNull())
-            .distinct())
+PROFILE_COLUMNS = ("ip", "unix_time", "category_id", "clicks", "views")
 
 
-def events(spark: SparkSession, root: str, columns: list[str] | None = None,
-           counters: bool = True) -> DataFrame:
-    """Clean ad events: complete rows, one per event id, with click/view counters.
+def events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Complete ad events, one per event id: event_id and ``columns`` (by default ``PROFILE_COLUMNS``).
 
-    ``columns`` limits the columns carried through the deduplicating shuffle
-    (event_id and the four event fields are always read, since completeness is
-    judged on them).
+    An event is complete when its time, category, address and action are present. That is
+    judged in the scan, so the shuffle that removes repeated deliveries carries only the
+    columns asked for, and a counter instead of the action's text.
     """
-    wanted = ["event_id", "unix_time", "category_id", "ip", "typeID"]
-    for c in columns or []:
-        if c not in wanted:
-            wanted.append(c)
-    df = complete_events(read_table(spark, root, AD_EVENTS).select(*wanted))
-    return with_counters(df) if counters else df
+    columns = columns or PROFILE_COLUMNS
+    complete = with_counters(read_table(spark, root, AD_EVENTS).dropna(subset=["unix_time", "category_id", "ip", "typeID"]))
+    return complete.select("event_id", *columns).distinct()
 
 
 def detections(spark: SparkSession, root: str) -> DataFrame:
