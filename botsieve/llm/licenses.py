@@ -74,6 +74,7 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8,
     units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text_col)), lines)).otherwise(
         F.concat(F.array(F.lit("")), lines))
     candidates = (docs.select(F.col(id_col).alias("id"), F.posexplode(units).alias("line_no", "line"))
+                  .withColumn("line", F.trim(F.regexp_replace("line", r"[^\p{L}\p{N}]+", " ")))
                   .where(F.length(F.col("line")) > 2 * least)
                   .where(F.size(F.split(F.substring("line", 1, 40 * (most + 2)), " ")) <= 2 * (most + 2))
                   .withColumn("bigrams", word_bigrams(F.col("line"))).withColumn("size", F.size("bigrams")))

@@ -115,6 +115,14 @@ def test_licence_notices(spark):
     assert {r.doc_id for r in found} == {1, 2, 7}
 
 
+def test_licence_notices_in_boxes_and_indented(spark):
+    texts = {1: "/*" + "Licensed under the MIT License".center(76) + "*/", 2: " " * 2000 + "Licensed under the MIT License",
+             3: "Licensed   under   the" + " ." * 60 + "   MIT   License"}
+    templates = spark.createDataFrame(NOTICES, "license_id string, text string")
+    found = find_notices(spark.createDataFrame(list(texts.items()), DOCS), templates).collect()
+    assert sorted((r.doc_id, r.line_no, r.license_id, r.dice) for r in found) == [(i, 1, "MIT", 1.0) for i in texts]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1_500, 16)) * rng.uniform(0.2, 3, (1_500, 1))
