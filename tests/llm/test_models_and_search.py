@@ -123,6 +123,24 @@ def test_licence_notices_in_boxes_and_indented(spark):
     assert sorted((r.doc_id, r.line_no, r.license_id, r.dice) for r in found) == [(i, 1, "MIT", 1.0) for i in texts]
 
 
+def test_licence_notices_inside_longer_texts(spark):
+    text = ("Permission to copy this made-up program is granted to every reader.\nThe reader keeps this notice in all copies.\n"
+            "The authors give no warranty and answer for no damage.")
+    mit, apache = "Licensed under the MIT License", "Licensed under the Apache License, Version 2.0"
+    prose = "It rained for days and nobody went out to the old harbour. " * 3
+    texts = {1: f"Copyright 2020 Foo. {apache}. See the LICENSE file for details.", 2: f"{prose}\n{text}\n{prose}",
+             3: f"{prose}{mit}. {prose}{apache}. {mit}.", 4: "\n".join(f"C {line}" for line in [prose, *text.split("\n")]),
+             5: "\n".join([prose, *[f"{mit} since {year}" for year in range(50)]]), 6: "The toy license is short", 7: "x\n Toy license.\n"}
+    templates = spark.createDataFrame([*NOTICES, ("made-up", text), ("toy", "Toy License")], "license_id string, text string")
+    found = sorted((r.doc_id, r.line_no, r.license_id, r.dice) for r in
+                   find_notices(spark.createDataFrame(list(texts.items()), DOCS), templates).collect())
+    assert [r for r in found if r[0] not in (4, 5)] == [
+        (1, 1, "Apache-2.0", 1.0), (2, 2, "made-up", 1.0), (3, 1, "Apache-2.0", 1.0), (3, 1, "MIT", 1.0), (3, 1, "MIT", 1.0),
+        (7, 2, "toy", 1.0)]
+    assert [r[:3] for r in found if r[0] == 4] == [(4, 2, "made-up")]
+    assert [r for r in found if r[0] == 5] == [(5, i + 2, "MIT", 1.0) for i in range(50)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1_500, 16)) * rng.uniform(0.2, 3, (1_500, 1))
