@@ -9,6 +9,8 @@ All work is done with built-in column functions.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,57 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
+# Names that notices and title lines use, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0"],
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+TAGGED = ["0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "EPL-1.0", "EPL-2.0",
+          "EUPL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MIT-0", "MPL-1.1",
+          "MPL-2.0", "Unlicense", "WTFPL", "Zlib"]
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """Notices, title lines, SPDX tags, file headers and full texts, each with its SPDX identifier."""
+    found = list(NOTICES)
+    for license_id, names in NAMES.items():
+        for name in names:
+            found += [(license_id, f"{start} the {name}") for start in ("Licensed under", "Released under", "This work is licensed under")]
+            found.append((license_id, name))
+    found += [("MIT", "The MIT License (MIT)"), ("Apache-2.0", "Apache License Version 2.0, January 2004")]
+    tags = list(TAGGED)
+    for version, region in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        for short, name in CREATIVE_COMMONS.items():
+            license_id = f"CC-{short}-{version}"
+            tags.append(license_id)
+            found += [(license_id, text) for text in (
+                f"Licensed under CC {short} {version}", f"This work is licensed under CC {short} {version}", f"CC {short} {version}",
+                f"This work is licensed under a Creative Commons {name} {version} {region} License",
+                f"Creative Commons {name} {version} {region}", f"https://creativecommons.org/licenses/{short}/{version}/")]
+    for tag in tags:
+        later = ("", "-only", "-or-later") if "GPL" in tag or "GFDL" in tag else ("",)
+        found += [(tag, f"SPDX-License-Identifier: {tag}{end}") for end in later]
+    for file in resources.files("botsieve.llm").joinpath("license_texts").iterdir():
+        found.append((file.name.removesuffix(".txt").removesuffix(".header"), file.read_text(encoding="utf-8")))
+    return sorted(set(found))
+
 
 def words_of(text: Column) -> Column:
     """Runs of letters and digits in lower case."""
@@ -72,7 +125,7 @@ def _prepared(templates: DataFrame, similarity: float) -> DataFrame:
 def _documents_to_search(docs: DataFrame, known: DataFrame, hint) -> DataFrame:
     """Ids with the keys of the templates of which they may hold enough pairs."""
     spare = F.col("n") - F.col("need")      # so many pairs of the template a notice may lack
-    more = F.ceil(F.col("need") / 4).cast("int")
+    more = F.least("need", F.ceil(F.col("need") / 4).cast("int") + 4)
     longest = F.sort_array(F.transform("template", lambda p: F.struct((-F.length(p)).alias("l"), p.alias("pair"))))
     marks = known.select("key", more.alias("more"), F.explode(F.slice(longest, 1, spare + more)["pair"]).alias("pair"))
     return (docs.select("id", F.explode(F.array_distinct(pairs_of(words_of(F.col("body"))))).alias("pair"))
@@ -175,5 +228,5 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8,
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its line and licence."""
-    templates = spark.createDataFrame(NOTICES, "license_id string, text string")
+    templates = spark.createDataFrame(license_templates(), "license_id string, text string")
     return find_notices(read_table(spark, folder, "documents").select("doc_id", "text"), templates)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve.llm.decontamination import drop_leaked, edit_distance_within, find_leaks
-from botsieve.llm.licenses import NOTICES, find_notices
+from botsieve.llm.licenses import NOTICES, find_notices, license_templates
 from botsieve.llm.neighbours import nearest_neighbours
 from botsieve.llm.packing import Limits, WordTokenizer, pack_examples
 from botsieve.llm.quality import held_out, score_documents, train_quality_model
@@ -141,6 +141,18 @@ def test_licence_notices_inside_longer_texts(spark):
     assert [r for r in found if r[0] == 5] == [(5, i + 2, "MIT", 1.0) for i in range(50)]
 
 
+def test_licence_texts_titles_and_tags(spark):
+    prose = "It rained for days and nobody went out to the old harbour."
+    templates = license_templates()
+    full = {i: max((t for j, t in templates if j == i), key=len) for i in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "AGPL-3.0")}
+    lines = {"MIT": "The MIT License (MIT)", "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+             "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.", "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later"}
+    cases = [*full.items(), *lines.items()]
+    docs = spark.createDataFrame([(k, f"{prose}\n{text}\n{prose}") for k, (_, text) in enumerate(cases)], DOCS)
+    found = find_notices(docs, spark.createDataFrame(templates, "license_id string, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.license_id, r.dice) for r in found) == [(k, 2, i, 1.0) for k, (i, _) in enumerate(cases)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1_500, 16)) * rng.uniform(0.2, 3, (1_500, 1))
