@@ -3,7 +3,8 @@
 Texts are compared by their letters and digits in lower case. An item may differ from
 the passage by some edits, its error budget. Cut into one piece more than that budget,
 at least one piece must occur unchanged, so a scan for the pieces' first bytes finds every
-candidate; Myers' bit-parallel edit distance then decides. Documents are scanned where
+candidate; Myers' bit-parallel edit distance then decides. Very short items must occur as
+whole words, unchanged. Documents are scanned where
 they lie, without a shuffle. The items go to the tasks in blocks of bounded size.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from botsieve.llm import textbytes as tb
 from botsieve.sources.tables import read_table
 
-PIECE_BYTES = 12        # the shortest piece worth looking for
+PIECE_BYTES = 12        # so much of a piece is looked up, or all of a shorter one
 BLOCK_BYTES = 8 << 20   # item text that one pass over the documents looks for
 _FILTER_BITS = 22
 
@@ -28,11 +29,26 @@ _INK = np.zeros(256, bool)
 _INK[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
-def squeezed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Letters and digits of all texts in lower case, end to end, and where each text starts."""
+def squeezed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letters and digits of all texts in lower case, end to end, where each text starts, and where each byte stood."""
     data, offsets = tb.text_bytes(pc.utf8_lower(texts))
     kept = np.flatnonzero(_INK[data])
-    return data[kept], np.searchsorted(kept, offsets)
+    return data[kept], np.searchsorted(kept, offsets), kept
+
+
+def word_edges(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Whether a word may start or end before each byte of squeezed texts, and after the last.
+
+    Characters of three bytes or more, and those that start with 0xC2, are punctuation or mostly
+    of scripts without blanks, so there is an edge on both sides of them.
+    """
+    edges = np.zeros(len(data) + 1, bool)
+    edges[offsets] = True
+    edges[1:-1] |= np.diff(kept) > 1
+    for width, wide in ((2, data == 0xC2), (3, (data >= 0xE0) & (data < 0xF0)), (4, data >= 0xF0)):
+        edges[:-1] |= wide
+        edges[width:] |= wide[:max(len(data) + 1 - width, 0)]
+    return edges
 
 
 def edit_distance_within(pattern: dict[int, int], size: int, text: bytes) -> int:
@@ -63,26 +79,33 @@ class ItemIndex:
     """The pieces of a block of items, ready to be looked up in documents."""
 
     def __init__(self, ids: list, texts: pa.Array, error_rate: float):
-        data, offsets = squeezed(texts)
-        self.ids, self.items, self.budgets, grams, self.owner, self.place = [], [], [], [], [], []
-        for number, (a, b) in enumerate(zip(offsets, offsets[1:])):
-            size = int(b - a)
-            if size < PIECE_BYTES:
+        if not 0 <= error_rate < 1:
+            raise ValueError(f"error_rate must be at least 0 and below 1, not {error_rate}")
+        data, offsets, _ = squeezed(texts)
+        self.ids, self.items, self.budgets = [], [], []
+        pieces: dict[int, list[tuple[int, int, int]]] = {}     # by gram length: item, place in it, place in data
+        for number, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+            size = b - a
+            if size == 0:
                 continue
-            budget = min(int(error_rate * size), size // PIECE_BYTES - 1)
-            edges = np.linspace(0, size, budget + 2).astype(int)[:-1]
-            self.owner += [len(self.ids)] * len(edges)
-            self.place += edges.tolist()
-            grams += (a + edges).tolist()
+            budget = int(error_rate * size) if size >= PIECE_BYTES else 0
+            length = min(PIECE_BYTES, size // (budget + 1))
+            starts = [k * size // (budget + 1) for k in range(budget + 1)]
+            pieces.setdefault(length, []).extend((len(self.ids), start, a + start) for start in starts)
             self.ids.append(ids[number])
             self.items.append(data[a:b].tobytes())
             self.budgets.append(budget)
-        found = _grams(data)[np.array(grams, np.int64)] if grams else np.zeros(0, np.uint64)
-        order = np.argsort(found, kind="stable")
-        self.grams = found[order]
-        self.owner, self.place = np.array(self.owner, np.int64)[order], np.array(self.place, np.int64)[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
+        self.sizes = np.array([len(item) for item in self.items], np.int64)
+        self.any_short = bool((self.sizes < PIECE_BYTES).any())
+        self.tables = []
+        sums = tb.prefix_sums(tb.SYMBOLS[0][data], 0)
+        for length, rows in sorted(pieces.items()):
+            owner, place, at = np.array(rows, np.int64).T
+            found = _grams(sums, length)[at]
+            order = np.argsort(found, kind="stable")
+            marked = np.zeros(1 << _FILTER_BITS, bool)
+            marked[found >> np.uint64(64 - _FILTER_BITS)] = True
+            self.tables.append((length, marked, found[order], owner[order], place[order]))
         self.patterns: dict[int, dict[int, int]] = {}
 
     def _pattern(self, item: int) -> dict[int, int]:
@@ -93,16 +116,30 @@ class ItemIndex:
             self.patterns[item] = bits
         return self.patterns[item]
 
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        """(text, item, distance) for every item that a text holds within its error budget."""
-        data, offsets = squeezed(texts)
-        grams = _grams(data)
-        at = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
-        first, last = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
+    @staticmethod
+    def _hits(grams: np.ndarray, marked: np.ndarray, known: np.ndarray, owner: np.ndarray,
+              place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where known grams occur, of which item, and where that item would start."""
+        at = np.flatnonzero(marked[grams >> np.uint64(64 - _FILTER_BITS)])
+        first, last = (np.searchsorted(known, grams[at], side) for side in ("left", "right"))
         many = last - first
         piece = np.repeat(first - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
         at = np.repeat(at, many)
-        item, shift = self.owner[piece], at - self.place[piece]
+        piece = piece.astype(np.int64)
+        return at, owner[piece], at - place[piece]
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+        """(text, item, distance) for every item that a text holds within its error budget."""
+        data, offsets, kept = squeezed(texts)
+        sums = tb.prefix_sums(tb.SYMBOLS[0][data], 0)
+        hits = [self._hits(_grams(sums, length), *table) for length, *table in self.tables]
+        if not hits:
+            return
+        at, item, shift = (np.concatenate(column) for column in zip(*hits))
+        if self.any_short:
+            edges, size = word_edges(data, offsets, kept), self.sizes[item]
+            whole = (size >= PIECE_BYTES) | (edges[at] & edges[np.minimum(at + size, len(data))])
+            at, item, shift = at[whole], item[whole], shift[whole]
         text = np.searchsorted(offsets, at, "right") - 1
         order = np.lexsort((shift, item, text))
         text, item, shift = text[order].tolist(), item[order].tolist(), shift[order].tolist()
@@ -128,12 +165,11 @@ class ItemIndex:
             k = end
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """Hash of the PIECE_BYTES bytes from every place on."""
-    if len(data) < PIECE_BYTES:
+def _grams(sums: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from every place on, from the bytes' prefix sums."""
+    if len(sums) <= length:
         return np.zeros(0, np.uint64)
-    sums = tb.prefix_sums(tb.SYMBOLS[0][data], 0)
-    return (sums[PIECE_BYTES:] - sums[:-PIECE_BYTES]) * tb.powers(len(sums), 0)[1][:len(data) - PIECE_BYTES + 1]
+    return (sums[length:] - sums[:-length]) * tb.powers(len(sums), 0)[1][:len(sums) - length]
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, error_rate: float) -> Iterator[tuple[ItemIndex, pa.DataType]]:
@@ -166,9 +202,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.08, id_c
                text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and item found in it: the ids and the edit distance.
 
-    An item of n letters and digits may differ by ``error_rate * n`` of them. Items of
-    fewer than 12 bytes of letters and digits say too little and are never found. Null
-    texts hold nothing; repeated documents or items give repeated rows. Without items or
+    An item of n bytes of letters and digits may differ by ``error_rate * n`` of them, rounded
+    down. Items of fewer than 12 such bytes are found where they occur unchanged as whole
+    words; items without any are never found. Null texts hold nothing; repeated documents or items give repeated rows. Without items or
     documents the result is empty.
     """
     id_sql = items.schema[item_id_col].dataType.simpleString()

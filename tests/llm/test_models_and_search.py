@@ -104,6 +104,29 @@ def test_leaks_survive_small_edits(spark):
     assert find_leaks(docs, benchmark.where("false")).count() == 0 and drop_leaked(docs.where("false"), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("rate", [0.08, 0.2])
+def test_leaks_use_the_whole_error_budget(spark, rate):
+    rng = random.Random(4)
+    items = {n: "".join(rng.choice("etaoinshr") for _ in range(n)) for n in (13, 25, 66, 100, 301)}
+    texts = {}
+    for n, item in items.items():
+        for more in (0, 1):     # the last edit allowed, and one too many
+            edits = int(rate * n) + more
+            places = {(2 * k + 1) * n // (2 * edits) for k in range(edits)}
+            texts[2 * n + more] = "xx " + "".join("z" if k in places else c for k, c in enumerate(item)) + " yy"
+    found = find_leaks(spark.createDataFrame(list(texts.items()), DOCS),
+                       spark.createDataFrame(list(items.items()), "item_id long, text string"), rate).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(2 * n, n, int(rate * n)) for n in items}
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = {1: "It opened in Paris, 1889.", 2: "Parisian 1889", 3: "comparis 1889", 4: "paris 1889", 5: "\u4ed6\u53bb\u5317\u4eac\u4e86",
+             6: "paris 18", 7: "89"}
+    items = [(1, "Paris 1889"), (2, "\u5317\u4eac"), (3, "?!")]
+    found = find_leaks(spark.createDataFrame(list(texts.items()), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in found.collect()} == {(1, 1, 0), (4, 1, 0), (5, 2, 0)}
+
+
 def test_licence_notices(spark):
     texts = {1: "Some text.\nReleased under the MIT license!\nMore text.", 2: "Licensed under the Apache License, Version 2.0.",
              3: "A licence to ask many questions under the sun", 4: None, 5: "", 6: "license",
