@@ -3,9 +3,9 @@
 1. Each document becomes a set of word shingles, of which a digest and a signature are
    kept. Documents with equal sets are one node from here on.
 2. Every tree of the forest sorts the nodes by its own order of the signature. Nodes that
-   share a tree's first values form a region; inside it, neighbours by longest common
-   prefix are compared first, and the search goes deeper into a region only while it has
-   nodes that are still apart. Similar signatures make a candidate cluster.
+   share a tree's first four values form a region, however crowded it is. Inside it,
+   neighbours by longest common prefix are compared first, then any nodes still apart with
+   each other. Similar signatures make a candidate cluster, and so does a very large region.
 3. Clusters are checked on the full shingle sets. A cluster too large for one task is cut
    into blocks, and each pair of blocks is checked on its own.
 
