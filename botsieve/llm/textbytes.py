@@ -104,9 +104,9 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, family:
     return mixed((sums[ends] - sums[starts]) * powers(len(sums), family)[1][starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word: a run of bytes without white space."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word: a run of bytes without those that part words (white space)."""
+    inside = ~between[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, bool)
