@@ -14,6 +14,7 @@ lie in many short texts or in one long one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,16 +118,25 @@ def fit_toxic_words(texts: pa.Array, labels: np.ndarray, passes: int = 8, batch:
     if len(labels) == 0 or labels.min() == labels.max():
         return none
     data, offsets = tb.text_bytes(texts)
-    parts = [word_features(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]) + (i,) for i, j in tb.slices(offsets)]
-    found, owner = np.concatenate([p[0] for p in parts]), np.concatenate([p[3] + p[4] for p in parts])
-    in_toxic = labels[owner] > 0
-    pairs = pa.table({"feature": found[in_toxic].ravel(), "text": np.repeat(owner[in_toxic], found.shape[1])})
-    known, count = np.unique(np.array(pairs.group_by(["feature", "text"]).aggregate([])["feature"]), return_counts=True)
+
+    def features(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i, j in tb.slices(offsets):
+            found, _, _, owner = word_features(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            inside = chosen[i:j][owner]
+            yield found[inside], owner[inside] + i
+
+    seen_in = [pa.table({"feature": found.ravel(), "text": np.repeat(owner, found.shape[1])}).group_by(["feature", "text"]).aggregate([])
+               for found, owner in features(labels > 0)]
+    known, count = np.unique(np.array(pa.concat_tables(seen_in)["feature"]), return_counts=True)
     known = known[(count >= least_texts) & (known > 0)]
     if not len(known):
         return none
-    place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-    place = np.where(known[place] == found, place, len(known))      # the last weight stays 0
+    parts = []
+    for found, owner in features(labels >= 0):
+        at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+        parts.append((np.where(known[at] == found, at, len(known)).astype(np.int32), owner.astype(np.int32), found[:, 0].copy()))
+    place, owner, word = (np.concatenate(c) for c in zip(*parts))       # the last weight stays 0
+    del parts
     first = np.searchsorted(owner, np.arange(len(labels) + 1))
     state = np.zeros(len(known) + 3)
     state[-2:] = -6.0, -4.0
@@ -138,7 +148,7 @@ def fit_toxic_words(texts: pa.Array, labels: np.ndarray, passes: int = 8, batch:
             chosen = order[at:at + batch]
             rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in chosen])
             local = np.repeat(np.arange(len(chosen)), first[chosen + 1] - first[chosen])
-            seen = (found[rows, 0] * rng.integers(1, 1 << 63, dtype=np.uint64) >> np.uint64(40)) / 2 ** 24 >= hidden
+            seen = (word[rows] * rng.integers(1, 1 << 63, dtype=np.uint64) >> np.uint64(40)) / 2 ** 24 >= hidden
             evidence = state[place[rows]].sum(1) * seen
             toxic, u, v = posterior(evidence, local, *state[-2:])
             clean = 1 - toxic_odds(u, local, len(chosen))
