@@ -69,8 +69,17 @@ def _without_fraction(number: Column) -> Column:
     return (zeros == F.length(digits)) | (F.length(fraction) - zeros <= shift)
 
 
-def _whole_number(value: Column, kind: Column) -> Column:
+def _digits(text: Column, name: str, value: Column, kind: Column) -> Column:
+    """A number as written. The variant rounds numbers with an exponent or over 38 digits to a double;
+    their digits are taken from the record: the last number under the key that rounds to the same double."""
+    number = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    double = F.try_variant_get(value, "$", "double")
+    written = F.try_element_at(F.filter(number, lambda n: n.try_cast("double") == double), F.lit(-1))
     as_text = F.try_variant_get(value, "$", "string")
+    return F.when(kind.isin("DOUBLE", "FLOAT"), F.coalesce(written, as_text)).otherwise(as_text)
+
+
+def _whole_number(as_text: Column, kind: Column) -> Column:
     is_number = (kind.rlike(_NUMBER_TYPES) | (kind == F.lit("STRING"))) & as_text.rlike(_NUMBER_TEXT)
     return F.when(is_number & _without_fraction(as_text), as_text.try_cast("decimal(38,18)").try_cast("bigint"))
 
@@ -88,7 +97,8 @@ def with_decoded(df: DataFrame, text: Column, number_fields: tuple[str, ...],
     staged = staged.select("*", *[F.try_variant_get("_obj", f"$[0].{n}", "variant").alias(f"_v_{n}")
                                   for n in names])
     staged = staged.select("*", *[F.schema_of_variant(f"_v_{n}").alias(f"_k_{n}") for n in names])
-    values = [_whole_number(F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_d_{n}") for n in number_fields]
+    staged = staged.select("*", *[_digits(text, n, F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_t_{n}") for n in number_fields])
+    values = [_whole_number(F.col(f"_t_{n}"), F.col(f"_k_{n}")).alias(f"_d_{n}") for n in number_fields]
     values += [_text_value(F.col(f"_v_{n}"), F.col(f"_k_{n}")).alias(f"_d_{n}") for n in text_fields]
     staged = staged.select("*", *values)
     ok = F.lit(True)

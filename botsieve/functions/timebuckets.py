@@ -19,6 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: The last epoch second that a timestamp can hold: it counts microseconds in 64 bits.
+LAST_SECOND = 9_223_372_036_854
+
+
+def instant(seconds: Column | str) -> Column:
+    """The timestamp of an epoch second, null where no timestamp can hold it."""
+    seconds = _col(seconds)
+    return F.when(seconds.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+
+
 def floor_to(t: Column | str, width: int) -> Column:
     """Start of the aligned bucket of ``width`` holding ``t``."""
     t = _col(t)

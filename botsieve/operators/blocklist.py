@@ -13,13 +13,19 @@ Listings are intervals [listed_at, expires_at); a null expires_at never ends.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT, DetectionConfig
+from botsieve.functions.timebuckets import step_number
 from botsieve.operators.intervals import gap_runs, merge_intervals
 
 US = 1_000_000
+HOUR_US = 3600 * US
 
 
 def detection_points(detections: DataFrame) -> DataFrame:
@@ -50,27 +56,54 @@ def releases(detections: DataFrame, config: DetectionConfig = DEFAULT) -> DataFr
                        F.timestamp_micros("run_end").alias("last_detected_at"))
 
 
+def _free_from(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chain the jump maps of each address, hour by hour: when the last listing before each hour ends."""
+    current, until = object(), None
+    for batch in batches:
+        out = []
+        for ip, enter, leave in zip(*(batch.column(name).to_pylist() for name in ("ip", "enter", "leave"))):
+            if ip != current:
+                current, until = ip, None
+            out.append(until)
+            k = 0 if until is None else bisect_left(enter, until)
+            if k < len(enter):
+                until = leave[k]
+        yield pa.RecordBatch.from_arrays([batch.column("ip"), batch.column("hour"), pa.array(out, pa.int64())], ["ip", "hour", "free"])
+
+
 def if_absent_listings(detections: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
     """Listings under the insert-if-absent policy: ip, listed_at, expires_at.
 
-    A gap of at least one ttl always lets the next detection start a listing,
-    so runs with gaps below the ttl are independent; inside a run the policy
-    is a sequential fold over the run's distinct detection times.
+    Each listing depends on the one before it, but only on when that one ends. So every
+    (address, hour) first gets a jump map: for each detection that could start the hour's
+    first listing, when the hour's last one would end. The maps are chained in time order, a
+    few numbers an hour, and each hour then derives its own listings. No row or task holds
+    more of an address's detections than those of one hour. The time to live must not
+    exceed an hour.
     """
     ttl = config.ttl_seconds * US
-    runs = gap_runs(detection_points(detections), ["ip"], "t", ttl, strict=True,
-                    extra=[F.sort_array(F.collect_list("t")).alias("times")])
-    start = F.struct(F.lit(None).cast("bigint").alias("until"), F.array().cast("array<bigint>").alias("starts"))
+    if ttl > HOUR_US:
+        raise ValueError("the time to live must not exceed an hour")
+    hours = (detection_points(detections).groupBy("ip", step_number("t", HOUR_US).alias("hour"))
+             .agg(F.sort_array(F.collect_list("t")).alias("times")))
+
+    def last_end(first: Column) -> Column:
+        return F.aggregate("times", first, lambda until, t: F.when(t >= until, t + F.lit(ttl)).otherwise(until))
+
+    # an earlier listing ends at most one time to live into the hour
+    early = F.size(F.filter("times", lambda t: t < F.col("hour") * HOUR_US + ttl))
+    maps = hours.select("ip", "hour", "times", F.slice("times", 1, early + 1).alias("enter"))
+    maps = maps.select("ip", "hour", "enter", F.transform("enter", last_end).alias("leave"))
+    free = (maps.repartition("ip").sortWithinPartitions("ip", "hour")
+            .mapInArrow(_free_from, "ip string, hour bigint, free bigint"))
 
     def step(acc: Column, t: Column) -> Column:
-        free = acc["until"].isNull() | (t >= acc["until"])
-        return F.when(free, F.struct((t + F.lit(ttl)).alias("until"),
-                                     F.array_append(acc["starts"], t).alias("starts"))).otherwise(acc)
-
-    starts = F.aggregate("times", start, step)["starts"]
-    return (runs.select("ip", F.explode(starts).alias("s"))
-            .select("ip", F.timestamp_micros("s").alias("listed_at"),
-                    F.timestamp_micros(F.col("s") + F.lit(ttl)).alias("expires_at")))
+        return F.when(acc["until"].isNull() | (t >= acc["until"]),
+                      F.struct((t + F.lit(ttl)).alias("until"), F.array_append(acc["starts"], t).alias("starts"))).otherwise(acc)
+
+    start = F.struct(F.col("free").alias("until"), F.array().cast("array<bigint>").alias("starts"))
+    return (hours.join(free, ["ip", "hour"]).select("ip", F.explode(F.aggregate("times", start, step)["starts"]).alias("s"))
+            .select("ip", F.timestamp_micros("s").alias("listed_at"), F.timestamp_micros(F.col("s") + F.lit(ttl)).alias("expires_at")))
 
 
 def live_at(rows: DataFrame, as_of: Column) -> Column:

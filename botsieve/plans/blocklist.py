@@ -15,6 +15,7 @@ from botsieve.functions.timebuckets import floor_to, utc_instant
 from botsieve.operators import blocklist as bl
 from botsieve.operators.labels import covered_by_listing, seconds_to_micros
 from botsieve.operators.marks import label_by_marks
+from botsieve.operators.windows import within_timestamps
 from botsieve.sources.tables import blocklist_rows, detections, events
 
 AS_OF = "2024-03-05 00:00:00"
@@ -226,8 +227,9 @@ def _detected_lately(ev: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def bot_traffic_share_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Per event-time hour: requests, those from listed addresses, and their share."""
-    ev = events(spark, root, "ip", "unix_time")
+    """Per event-time hour: requests, those from listed addresses, and their share.
+    Events at times that no timestamp can hold belong to no hour."""
+    ev = events(spark, root, "ip", "unix_time").where(within_timestamps("unix_time"))
     labelled = _detected_lately(ev, detections(spark, root))
     hourly = (labelled.groupBy(floor_to("unix_time", 3600).alias("h"))
               .agg(F.count(F.lit(1)).alias("requests"),

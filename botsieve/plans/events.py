@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.functions.timebuckets import floor_to
+from botsieve.functions.timebuckets import floor_to, instant
 from botsieve.operators.reports import top_k_per_group
+from botsieve.operators.windows import within_timestamps
 from botsieve.sources.tables import AD_EVENTS, events, read_table
 
 LATE_AFTER_SECONDS = 600
@@ -92,9 +93,8 @@ def action_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    """Each event's epoch-second number as an event-time timestamp."""
-    return events(spark, root, "unix_time").select(
-        "event_id", "unix_time", F.timestamp_seconds("unix_time").alias("event_time"))
+    """Each event's epoch-second number as an event-time timestamp, null where no timestamp can hold it."""
+    return events(spark, root, "unix_time").select("event_id", "unix_time", instant("unix_time").alias("event_time"))
 
 
 def event_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -120,19 +120,21 @@ def distinct_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def ip_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One activity line per ip: volume, clicks, first and last seen, category
-    spread and active minutes."""
+    spread and active minutes. Times that no timestamp can hold are not seen first or last."""
     ev = events(spark, root)
+    seen = F.when(within_timestamps("unix_time"), F.col("unix_time"))
     return (ev.groupBy("ip")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("clicks").alias("clicks"),
-                 F.timestamp_seconds(F.min("unix_time")).alias("first_seen"),
-                 F.timestamp_seconds(F.max("unix_time")).alias("last_seen"),
+                 F.timestamp_seconds(F.min(seen)).alias("first_seen"),
+                 F.timestamp_seconds(F.max(seen)).alias("last_seen"),
                  F.countDistinct("category_id").alias("n_categories"),
                  F.countDistinct(F.call_function("div", F.col("unix_time"), F.lit(60))).alias("active_minutes")))
 
 
 def hourly_traffic_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per event-time hour: requests, clicks, views, distinct addresses, click share."""
-    per = (events(spark, root, "ip", "unix_time", "clicks", "views").groupBy(floor_to("unix_time", 3600).alias("h"))
+    """Per event-time hour: requests, clicks, views, distinct addresses, click share.
+    Events at times that no timestamp can hold belong to no hour."""
+    per = (events(spark, root, "ip", "unix_time", "clicks", "views").where(within_timestamps("unix_time")).groupBy(floor_to("unix_time", 3600).alias("h"))
            .agg(F.count(F.lit(1)).alias("requests"), F.sum("clicks").alias("clicks"),
                 F.sum("views").alias("views"), F.countDistinct("ip").alias("distinct_ips")))
     return per.select(F.timestamp_seconds("h").alias("hour"), "requests", "clicks", "views", "distinct_ips",
@@ -150,7 +152,7 @@ def category_click_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def top_ips_per_hour(spark: SparkSession, root: str, k: int = TOP_IPS_PER_HOUR) -> DataFrame:
     """The ``k`` busiest addresses of each event-time hour (ties by ip in byte order)."""
-    per = (events(spark, root, "ip", "unix_time")
+    per = (events(spark, root, "ip", "unix_time").where(within_timestamps("unix_time"))
            .groupBy(floor_to("unix_time", 3600).alias("h"), "ip")
            .agg(F.count(F.lit(1)).alias("requests")))
     order = [F.col("requests").desc(), F.encode(F.col("ip"), "UTF-8").asc()]
@@ -192,7 +194,7 @@ def distinct_ips_per_minute(spark: SparkSession, root: str, rsd: float = 0.01) -
     """Per event-time minute: exact requests and an approximate count of distinct
     addresses (HyperLogLog++, relative standard deviation ``rsd``), never above
     the request count."""
-    per = (events(spark, root, "ip", "unix_time").groupBy(floor_to("unix_time", 60).alias("m"))
+    per = (events(spark, root, "ip", "unix_time").where(within_timestamps("unix_time")).groupBy(floor_to("unix_time", 60).alias("m"))
            .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).alias("approx_ips")))
     return per.select(F.timestamp_seconds("m").alias("minute"), "requests",
                       F.least(F.col("approx_ips"), F.col("requests")).alias("distinct_ips"))

@@ -17,7 +17,8 @@ from botsieve.functions.rules import is_bot
 from botsieve.functions.timebuckets import floor_to, window_starts_of_pane
 from botsieve.operators.intervals import gap_runs
 from botsieve.operators.reports import top_k
-from botsieve.operators.sequences import trailing_range, with_recent_previous
+from botsieve.operators.sequences import trailing_counts, with_recent_previous
+from botsieve.operators.windows import within_timestamps
 from botsieve.sources.tables import events
 
 HOUR = 3600
@@ -81,8 +82,9 @@ FROM hist"""
 
 
 def _rate_windows(ev: DataFrame, seconds: int) -> DataFrame:
-    """Per ip and window [w, w + seconds) over whole seconds: the event count."""
-    per_second = ev.groupBy("ip", F.col("unix_time").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    """Per ip and window [w, w + seconds) over whole seconds: the event count.
+    Events at times that no timestamp can hold lie in no window."""
+    per_second = ev.where(within_timestamps("unix_time")).groupBy("ip", F.col("unix_time").alias("t")).agg(F.count(F.lit(1)).alias("n"))
     spread = per_second.select("ip", "n", F.explode(window_starts_of_pane("t", 1, seconds, 1)).alias("w"))
     return spread.groupBy("ip", "w").agg(F.sum("n").alias("requests"))
 
@@ -149,7 +151,7 @@ def transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per ip, 10-minute window (by the later event) and category pair: transition count."""
     pairs = transition_pairs(events(spark, root, "ip", "unix_time", "category_id"))
     size, slide = DEFAULT.window_seconds, DEFAULT.slide_seconds
-    panes = (pairs.groupBy("ip", floor_to("unix_time", slide).alias("pane"), "from_category", "to_category")
+    panes = (pairs.where(within_timestamps("unix_time")).groupBy("ip", floor_to("unix_time", slide).alias("pane"), "from_category", "to_category")
              .agg(F.count(F.lit(1)).alias("n")))
     spread = panes.select("ip", "from_category", "to_category", "n",
                           F.explode(window_starts_of_pane("pane", slide, size, slide)).alias("ws"))
@@ -168,13 +170,7 @@ def top_transitions(spark: SparkSession, root: str, k: int = TOP_TRANSITIONS) ->
 
 def state_history(spark: SparkSession, root: str) -> DataFrame:
     """For each (ip, active second s): the profile over [s - 600, s] and its verdict."""
-    per_second = (events(spark, root).groupBy("ip", "unix_time")
-                  .agg(F.sum("clicks").alias("c"), F.sum("views").alias("v"),
-                       F.collect_set("category_id").alias("cats")))
-    span = DEFAULT.window_seconds
-    hist = trailing_range(per_second, "ip", "unix_time", span, HOUR,
-                          {"clicks": F.sum("c"), "views": F.sum("v"),
-                           "_cat_lists": F.collect_list("cats")})
-    n = F.size(F.array_distinct(F.flatten("_cat_lists"))).cast("bigint")
-    return hist.select("ip", "unix_time", "clicks", "views", n.alias("n_categories")).withColumn(
+    hist = trailing_counts(events(spark, root), "ip", "unix_time", "category_id", ["clicks", "views"],
+                           DEFAULT.window_seconds, HOUR)
+    return hist.select("ip", "unix_time", "clicks", "views", F.col("n_members").alias("n_categories")).withColumn(
         "is_bot", is_bot("clicks", "views", "n_categories", DEFAULT))

@@ -22,7 +22,7 @@ from botsieve.config import DEFAULT
 from botsieve.functions.timebuckets import floor_to
 from botsieve.operators.detection import flagged
 from botsieve.operators.intervals import interval_groups
-from botsieve.operators.windows import arrival_time_profiles, event_time_profiles
+from botsieve.operators.windows import arrival_time_profiles, event_time_profiles, within_timestamps
 from botsieve.plans.ingest import _kafka_events_with_counters
 from botsieve.sources.tables import PROFILE_COLUMNS, events
 
@@ -37,10 +37,11 @@ def state_timeout(spark: SparkSession, root: str) -> DataFrame:
     Any two seconds inside one aligned 600 s bucket are less than 600 s apart,
     so each (ip, bucket) collapses exactly to its first and last second before
     the runs are formed: the run scan sees at most one row per address and
-    10 minutes, however busy the address.
+    10 minutes, however busy the address. Events at times that no timestamp can
+    hold start no state.
     """
     idle = DEFAULT.window_seconds
-    ev = events(spark, root, "ip", "unix_time")
+    ev = events(spark, root, "ip", "unix_time").where(within_timestamps("unix_time"))
     buckets = (ev.groupBy("ip", floor_to("unix_time", idle).alias("b"))
                .agg(F.min("unix_time").alias("first_t"), F.max("unix_time").alias("last_t"),
                     F.count(F.lit(1)).alias("n")))

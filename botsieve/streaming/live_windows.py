@@ -12,7 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.functions.timebuckets import pane_width, window_starts_of_pane
 from botsieve.operators.detection import flagged
 from botsieve.operators.windows import pane_profiles, profiles_of_panes, with_window_times, within_timestamps
-from botsieve.streaming.sinks import write_batch
+from botsieve.streaming.sinks import Snapshots, write_batch
 
 RECORD_KEY = ["topic", "partition", "offset"]
 OFFSETS_A_BLOCK = 100_000
@@ -40,21 +40,35 @@ def read_partitions(folder: str, column: str, values: DataFrame, schema: str | S
 
 
 class RecordLog:
-    """The topic records that a query has taken in, so that a redelivered one adds nothing."""
+    """The topic records that a query has taken in, so that a redelivered one adds nothing.
+
+    They are kept as ranges of offsets per topic partition. Neighbouring ranges merge, so
+    the log holds one range for each stretch without a gap, however many records it covers.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.ranges = Snapshots(folder, "topic string, partition int, first bigint, last bigint")
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records that no other batch took in, each once."""
-        batch = batch.withColumn("offset_block", F.floor(F.col("offset") / OFFSETS_A_BLOCK))
-        seen = read_partitions(self.folder, "offset_block", batch.select("offset_block"),
-                               "topic string, partition int, offset bigint, offset_block bigint, batch_id bigint")
-        seen = seen.where(F.col("batch_id") != batch_id).select(*RECORD_KEY)
-        return batch.dropDuplicates(RECORD_KEY).join(seen, RECORD_KEY, "left_anti")
-
-    def add(self, unseen: DataFrame, batch_id: int) -> None:
-        write_batch(unseen.select(*RECORD_KEY, "offset_block"), self.folder, batch_id, "offset_block")
+        """The batch's records that no earlier batch took in, each once."""
+        seen = self.ranges.before(batch.sparkSession, batch_id).toDF("_topic", "_partition", "_first", "_last")
+        taken = ((F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+                 & F.col("offset").between(F.col("_first"), F.col("_last")))
+        return batch.join(seen, taken, "left_anti").dropDuplicates(RECORD_KEY)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Remember all records of the batch, seen before or not."""
+        block = Window.partitionBy("topic", "partition", F.floor(F.col("offset") / OFFSETS_A_BLOCK)).orderBy("offset")
+        stretch = F.col("offset") - F.dense_rank().over(block)      # the same for offsets without a gap; repeated ones share a rank
+        new = (batch.select(*RECORD_KEY, stretch.alias("stretch")).groupBy("topic", "partition", "stretch")
+               .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("stretch"))
+        ranges = self.ranges.before(batch.sparkSession, batch_id).unionByName(new)
+        before = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+        apart = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True)).cast("int")
+        upto = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+        merged = (ranges.withColumn("apart", apart).withColumn("run", F.sum("apart").over(upto)).groupBy("topic", "partition", "run")
+                  .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
+        self.ranges.write(merged.coalesce(1), batch_id)
 
 
 def period_of(seconds: Column, width: int) -> Column:
@@ -65,8 +79,8 @@ def period_of(seconds: Column, width: int) -> Column:
 class LiveWindows:
     """Passes the flagged windows that a micro-batch touched to ``sink(windows, batch_id)``.
 
-    The batch holds decoded events with topic, partition, offset, ip, category_id, clicks,
-    views and ``time_col`` in whole seconds. Windows are judged by all records so far.
+    The batch holds decoded records with topic, partition, offset, ok, ip, category_id,
+    clicks, views and ``time_col`` in whole seconds; those that are not ok count nowhere. Windows are judged by all records so far.
     Events whose windows no timestamp can hold lie in no window. A replayed batch writes
     the same rows again.
     """
@@ -79,11 +93,11 @@ class LiveWindows:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         size, slide = self.config.window_seconds, self.config.slide_seconds
-        batch = batch.where(within_timestamps(self.time_col)).persist()
-        unseen = self.records.unseen(batch, batch_id).persist()
+        batch = batch.persist()
+        unseen = self.records.unseen(batch, batch_id).where("ok").where(within_timestamps(self.time_col))
         panes = pane_profiles(unseen, self.time_col, size, slide).persist()
         try:
-            self.records.add(unseen, batch_id)
+            self.records.add(batch, batch_id)
             write_batch(panes.withColumn("period", period_of(F.col("pane_start"), size)), self.panes, batch_id, "period")
             periods = panes.select(F.explode(F.array(*[period_of(F.col("pane_start") + d, size) for d in (-size, 0, size)])))
             stored = read_partitions(self.panes, "period", periods, "ip string, pane_start bigint, clicks bigint, "
@@ -93,5 +107,5 @@ class LiveWindows:
             profiles = profiles_of_panes(stored, size, slide, only=touched)
             self.sink(flagged(with_window_times(profiles, self.config), self.config), batch_id)
         finally:
-            for kept in (panes, unseen, batch):
+            for kept in (panes, batch):
                 kept.unpersist()

@@ -86,14 +86,14 @@ def start_event_time_detection(records: DataFrame, detections_path: str, query_n
     later than that, and counts redelivered records again. Events at times that no
     timestamp can hold lie in no window.
     """
-    events = decoded_record_stream(records).where("ok")
+    events = decoded_record_stream(records).drop("value_text", "arrival_time")
     checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
     log = DetectionLogSink(detections_path, update_mode=output_mode == "update", blocklist_path=blocklist_path,
                            config=config)
     if output_mode == "update":
         rows, sink = with_counters(events), LiveWindows(os.path.join(checkpoint, "windows"), "unix_time", log, config)
     else:
-        timed = events.where(within_timestamps("unix_time")).withColumn("event_time", F.timestamp_seconds("unix_time"))
+        timed = events.where("ok").where(within_timestamps("unix_time")).withColumn("event_time", F.timestamp_seconds("unix_time"))
         rows, sink = flagged_windows(timed, "event_time", config, watermark), log
     writer = (rows.writeStream.queryName(query_name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -104,7 +104,7 @@ def start_arrival_time_detection(records: DataFrame, blocklist_path: str, query_
                                  config: DetectionConfig = DEFAULT, console: bool = True,
                                  available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
     """Detect by arrival time: insert-if-absent listings, and the console feed of each slide."""
-    events = with_counters(decoded_record_stream(records).where("ok")).withColumn("arrived", F.unix_seconds("arrival_time"))
+    events = with_counters(decoded_record_stream(records).drop("value_text")).withColumn("arrived", F.unix_seconds("arrival_time"))
     checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
     blocklist = InsertIfAbsentSink(blocklist_path, config)
 
@@ -138,10 +138,11 @@ def start_topic_ingest(records: DataFrame, events_path: str, quarantine_path: st
     table = EventTableSink(events_path, quarantine_path, RECORD_KEY, "value_text")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        unseen = log.unseen(batch.persist(), batch_id).persist()
+        batch = batch.persist()
+        unseen = log.unseen(batch, batch_id).persist()
         try:
-            table(unseen.drop("offset_block"), batch_id)
-            log.add(unseen, batch_id)
+            table(unseen, batch_id)
+            log.add(batch, batch_id)
         finally:
             unseen.unpersist()
             batch.unpersist()

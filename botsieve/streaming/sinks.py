@@ -9,10 +9,11 @@ and anything derived from the stored rows (listings) is derived again.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT, DetectionConfig
@@ -45,14 +46,36 @@ def read_stored(spark, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema + ", batch_id bigint")
 
 
+class Snapshots:
+    """What a query has to remember from batch to batch, as one small table in ``folder``.
+
+    Every batch writes the whole table into the slot that the batch before the last one
+    used, so the last one's stays readable until the new one is complete, a replayed batch
+    starts from the same table again, and storage doesn't grow with the number of batches.
+    """
+
+    def __init__(self, folder: str, schema: str):
+        self.folder, self.schema = folder, schema
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table as the batch before ``batch_id`` left it; no rows before the first."""
+        try:
+            return spark.read.schema(self.schema).parquet(os.path.join(self.folder, f"slot{(batch_id - 1) % 2}"))
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.folder, f"slot{batch_id % 2}"))
+
+
 def batch_time(spark, path: str, batch_id: int, written_at: Column, now=None) -> Column:
     """The time of a micro-batch: that of its rows already stored in ``path``, else ``now`` or the clock.
 
     A replayed batch so writes the times of its first run again.
     """
     try:
-        stored = spark.read.parquet(path)
-        micros = stored.where(F.col("batch_id") == batch_id).agg(F.max(F.unix_micros(written_at))).first()[0]
+        stored = spark.read.parquet(os.path.join(path, f"batch_id={batch_id}"))
+        micros = stored.agg(F.max(F.unix_micros(written_at))).first()[0]
     except AnalysisException:   # nothing stored yet
         micros = None
     if micros is None and now is not None:
@@ -92,57 +115,54 @@ class DetectionLogSink:
             batch.unpersist()
 
 
-class RefreshBlocklistSink:
-    """Upserts flagged addresses into a blocklist whose TTL restarts on every write.
+class _BlocklistSink:
+    """Adds listings to the blocklist at ``path`` and remembers the live ones apart from it.
 
-    Each batch writes, per flagged address, one row from the start of its live
-    listing (or now, when it has none) to now + TTL. Rows of one listing
-    overlap, so compacting the table gives one row per listing; an address is
-    listed at an instant exactly when some row covers it. Live listings are read
-    without the batch being written, so a replay writes the same rows.
+    A trigger reads the live listings only, however long the list's history is. They lie in
+    a hidden folder of the table, which readers of the blocklist skip.
     """
 
     def __init__(self, path: str, config: DetectionConfig = DEFAULT, now=None):
-        self.path = path
-        self.config = config
-        self.now = now
+        self.path, self.config, self.now = path, config, now
+        self.live = Snapshots(os.path.join(path, "_live"), "ip string, listed_at timestamp, expires_at timestamp")
+
+    def listings(self, flagged: DataFrame, live: DataFrame, now: Column, until: Column) -> DataFrame:
+        """The rows to add for the flagged addresses, given the live listings."""
+        raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         ttl = F.make_interval(secs=F.lit(self.config.ttl_seconds))
-        now = batch_time(spark, self.path, batch_id, F.col("expires_at") - ttl, self.now)
-        stored = read_stored(spark, self.path, "ip string, listed_at timestamp, expires_at timestamp")
-        live = (stored.where((F.col("batch_id") != F.lit(batch_id)) & (F.col("listed_at") <= now)
-                             & (now <= F.col("expires_at")))
-                .groupBy("ip").agg(F.min("listed_at").alias("since")))
-        flagged = batch.select("ip").distinct().join(live, "ip", "left")
-        rows = flagged.select("ip", F.coalesce("since", now).alias("listed_at"),
-                              (now + F.make_interval(secs=F.lit(self.config.ttl_seconds))).alias("expires_at"))
-        write_batch(rows, self.path, batch_id)
-
-
-class InsertIfAbsentSink:
-    """Lists flagged addresses for a fixed TTL only when they are not already listed.
-
-    Live listings are read from the stored table, leaving out the batch being
-    written, so a replayed batch sees the same state and writes the same rows.
+        now = batch_time(batch.sparkSession, self.path, batch_id, F.col("expires_at") - ttl, self.now)
+        live = self.live.before(batch.sparkSession, batch_id).where((F.col("listed_at") <= now) & (now <= F.col("expires_at")))
+        rows = self.listings(batch.select("ip").distinct(), live, now, now + ttl).persist()
+        try:
+            write_batch(rows, self.path, batch_id)
+            both = live.unionByName(rows).groupBy("ip").agg(F.min("listed_at").alias("listed_at"), F.max("expires_at").alias("expires_at"))
+            self.live.write(both, batch_id)
+        finally:
+            rows.unpersist()
+
+
+class RefreshBlocklistSink(_BlocklistSink):
+    """Upserts flagged addresses into a blocklist whose TTL restarts on every write.
+
+    Each batch writes, per flagged address, one row from the start of its live
+    listing (or now, when it has none) to now + TTL. Rows of one listing
+    overlap, so compacting the table gives one row per listing; an address is
+    listed at an instant exactly when some row covers it.
     """
 
-    def __init__(self, path: str, config: DetectionConfig = DEFAULT, now=None):
-        self.path = path
-        self.config = config
-        self.now = now
+    def listings(self, flagged: DataFrame, live: DataFrame, now: Column, until: Column) -> DataFrame:
+        return flagged.join(live.select("ip", "listed_at"), "ip", "left").select(
+            "ip", F.coalesce("listed_at", now).alias("listed_at"), until.alias("expires_at"))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        now = batch_time(spark, self.path, batch_id, F.col("listed_at"), self.now)
-        stored = read_stored(spark, self.path, "ip string, listed_at timestamp, expires_at timestamp")
-        live = stored.where((F.col("batch_id") != F.lit(batch_id)) & (F.col("listed_at") <= now)
-                            & (now < F.col("expires_at"))).select("ip")
-        fresh = batch.select("ip").distinct().join(live, "ip", "left_anti")
-        rows = fresh.select("ip", now.alias("listed_at"),
-                            (now + F.make_interval(secs=F.lit(self.config.ttl_seconds))).alias("expires_at"))
-        write_batch(rows, self.path, batch_id)
+
+class InsertIfAbsentSink(_BlocklistSink):
+    """Lists flagged addresses for a fixed TTL only when they are not already listed."""
+
+    def listings(self, flagged: DataFrame, live: DataFrame, now: Column, until: Column) -> DataFrame:
+        return flagged.join(live.where(now < F.col("expires_at")), "ip", "left_anti").select(
+            "ip", now.alias("listed_at"), until.alias("expires_at"))
 
 
 class EventTableSink:

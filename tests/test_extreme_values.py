@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from botsieve.functions.decode import decode_events
 from botsieve.functions.timebuckets import utc_instant
 from botsieve.operators.labels import label, seconds_to_micros
-from botsieve.plans import events, state
+from botsieve.plans import audits, blocklist, detection, events, rates, state
 from botsieve.streaming.sinks import DetectionLogSink, InsertIfAbsentSink, RefreshBlocklistSink
 
 MAX = 2 ** 63 - 1
@@ -19,7 +19,8 @@ EVENT = "event_id long, unix_time long, category_id long, ip string, typeID stri
 @pytest.mark.parametrize("number, value", [
     ("1e-30", None), ("5.0000000000000000001", None), ('"5\\n"', None), ('"5.0000000000000000001"', None), ('"1e-30"', None),
     ("5.000", 5), ("5e2", 500), ('"5.50e1"', 55), ('"1200e-2"', 12), ("0.0", 0), ('"0e-9"', 0), ("-7", -7), ("5.5e0", None),
-    (str(MAX), MAX), (str(MAX + 1), None)])
+    (str(MAX), MAX), (str(MAX + 1), None), ("9007199254740993e0", 9007199254740993), ('"9007199254740993e0"', 9007199254740993),
+    ("5." + 45 * "0" + "1", None), ("5." + 45 * "0", 5), (f"{MAX}.000", MAX), ("922337203685477580.7e1", MAX)])
 def test_only_whole_numbers_decode(spark, number, value):
     text = f'{{"unix_time": {number}, "category_id": 1, "ip": "a", "typeID": "view"}}'
     row = decode_events(spark.createDataFrame([(text,)], "t string"), F.col("t")).first()
@@ -45,6 +46,37 @@ def event_folder(spark, tmp_dir):
     return tmp_dir
 
 
+AD_EVENT_JOBS = [
+    audits.missed_listings, blocklist.label_events, blocklist.bot_traffic_share_hourly, detection.window_event_time,
+    detection.window_arrival_time, detection.window_millisecond_reading, detection.filter_bots, detection.first_detection_per_ip,
+    detection.click_rate, detection.path_disagreement, events.action_counters, events.arrival_lag_quantiles, events.category_click_rate,
+    events.distinct_categories, events.distinct_ips_per_minute, events.event_profile, events.event_timestamp,
+    events.export_events_json_lines, events.hourly_traffic_report, events.ip_activity_summary, events.late_events_audit,
+    events.top_ips_per_hour, rates.detect_bots_request_rate, rates.peak_rate_per_ip, rates.rule_request_rate, rates.state_history,
+    rates.top_transitions, rates.transitions, state.state_timeout, state.watermark_late_data]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, odd, tmp_path_factory):
+    """The landed tables, and the same with made-up events at both ends of 64 bits."""
+    folder = str(tmp_path_factory.mktemp("extreme"))
+    for name in os.listdir(odd):
+        if name != "ad_events.parquet":
+            os.symlink(os.path.join(odd, name), os.path.join(folder, name))
+    plain = spark.read.parquet(os.path.join(odd, "ad_events.parquet"))
+    wild = [(-k, t, 987_654, ip, "view", 4_000_000_000) for k, (ip, t) in enumerate(
+        [("low", -MAX - 1), ("low", -MAX), ("high", MAX), ("high", MAX - 5), ("both", MAX), ("both", -MAX - 1)], 1)]
+    wild = spark.createDataFrame(wild, EVENT.replace("timestamp", "long")).withColumn("arrival_time", F.timestamp_seconds("arrival_time"))
+    plain.unionByName(wild).write.parquet(os.path.join(folder, "ad_events.parquet"))
+    return odd, folder
+
+
+@pytest.mark.parametrize("job", AD_EVENT_JOBS, ids=lambda job: job.__name__)
+def test_jobs_survive_extreme_times(spark, folders, job):
+    plain, wild = (job(spark, folder) for folder in folders)
+    assert plain.exceptAll(wild).isEmpty()      # the other rows stay as they are
+
+
 def test_late_events_include_extreme_times(spark, event_folder):
     assert {r.ip for r in events.late_events_audit(spark, event_folder).collect()} == {"ip5", "ip6", "low"}
 

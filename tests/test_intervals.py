@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from botsieve.operators.blocklist import if_absent_listings, refresh_listings, releases
 from botsieve.operators.intervals import gap_runs, merge_intervals
-from botsieve.operators.sequences import trailing_range, with_previous
+from botsieve.operators.sequences import trailing_counts
 
 NO_END = None
 
@@ -94,29 +94,18 @@ def test_releases(spark):
     assert _secs(releases(det), "released_at", "last_detected_at") == [(1900, 1300), (2600, 2000)]
 
 
-def test_with_previous_matches_brute_force(spark):
-    rnd = random.Random(7)
-    rows = [(k, rnd.randint(0, 300), i, rnd.randint(1, 5)) for i in range(300) for k in ["p"] if True]
-    rows += [("q", rnd.randint(0, 300), 1000 + i, rnd.randint(1, 5)) for i in range(50)]
-    df = spark.createDataFrame(rows, "ip string, t bigint, id bigint, c bigint")
-    got = {(r.ip, r.id): (r.prev_t, r.prev_c) for r in with_previous(df, "ip", "t", "id", ["c"], bucket=23).collect()}
-    for key in ["p", "q"]:
-        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
-        prev = (None, None)
-        for r in ordered:
-            assert got[(key, r[2])] == prev
-            prev = (r[1], r[3])
-
-
-def test_trailing_range_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket", [31, 41, 1_000])
+def test_trailing_counts_match_brute_force(spark, bucket):
     rnd = random.Random(11)
-    rows = sorted({("p", rnd.randint(0, 400)) for _ in range(150)})
-    rows = [(k, t, rnd.randint(1, 3)) for k, t in rows]
-    df = spark.createDataFrame(rows, "ip string, t bigint, n bigint")
-    got = {r.t: r.total for r in trailing_range(df, "ip", "t", 30, 41, {"total": F.sum("n")}).collect()}
-    assert len(got) == len(rows)
-    for _, t, _ in rows:
-        assert got[t] == sum(n for _, u, n in rows if t - 30 <= u <= t)
+    top = 2 ** 63 - 1
+    rows = [(k, rnd.randint(-200, 400), rnd.randint(1, 6), rnd.randint(0, 3)) for k in "pq" for _ in range(250)]
+    rows += [("p", t, c, 1) for t, c in ((top, 1), (top - 5, 2), (top - 60, 3), (-top - 1, 1), (-top + 20, 2), (-top + 40, 2))]
+    df = spark.createDataFrame(rows, "ip string, t bigint, c bigint, n bigint")
+    got = {(r.ip, r.t): (r.n, r.n_members) for r in trailing_counts(df, "ip", "t", "c", ["n"], 30, bucket).collect()}
+    assert len(got) == len({r[:2] for r in rows})
+    for ip, t in got:
+        inside = [r for r in rows if r[0] == ip and t - 30 <= r[1] <= t]
+        assert got[ip, t] == (sum(r[3] for r in inside), len({r[2] for r in inside}))
 
 
 def test_with_recent_previous_matches_brute_force(spark):
