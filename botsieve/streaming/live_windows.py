@@ -24,6 +24,7 @@ from botsieve.streaming.sinks import Snapshots, write_batch
 
 RECORD_KEY = ["topic", "partition", "offset"]
 OFFSETS_A_BLOCK = 100_000
+PROFILE_PARTITION = 3600            # seconds; every partition that a batch touches costs a file
 LISTED_PARTITIONS = 1000            # a batch that touches more table partitions reads them all
 DATED_UNTIL = 4_102_444_800         # 2100; times outside 1970 to 2100 share one table partition
 
@@ -88,7 +89,7 @@ class LiveWindows:
     def __init__(self, folder: str, time_col: str, sink: Callable[[DataFrame, int], None],
                  config: DetectionConfig = DEFAULT):
         self.records = RecordLog(os.path.join(folder, "records"))
-        self.panes = os.path.join(folder, "profiles")
+        self.panes = os.path.join(folder, "hourly_profiles")
         self.time_col, self.sink, self.config = time_col, sink, config
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,8 +99,8 @@ class LiveWindows:
         panes = pane_profiles(unseen, self.time_col, size, slide).persist()
         try:
             self.records.add(batch, batch_id)
-            write_batch(panes.withColumn("period", period_of(F.col("pane_start"), size)), self.panes, batch_id, "period")
-            periods = panes.select(F.explode(F.array(*[period_of(F.col("pane_start") + d, size) for d in (-size, 0, size)])))
+            write_batch(panes.withColumn("period", period_of(F.col("pane_start"), PROFILE_PARTITION)), self.panes, batch_id, "period")
+            periods = panes.select(F.explode(F.array(*[period_of(F.col("pane_start") + d, PROFILE_PARTITION) for d in range(-size, size + 1, min(size, PROFILE_PARTITION))])))
             stored = read_partitions(self.panes, "period", periods, "ip string, pane_start bigint, clicks bigint, "
                                      "views bigint, categories array<bigint>, period bigint, batch_id bigint")
             starts = window_starts_of_pane("pane_start", pane_width(size, slide), size, slide)
