@@ -208,10 +208,12 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8,
     known = _prepared(templates, similarity)
     small = (known.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_BIGRAMS
     hint = F.broadcast if small else (lambda table: table)      # else rows meet through a shuffle
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+    # rows without an id are told apart by their text
+    own = F.struct(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.sha2(text_col, 256)).alias("text"))
+    rows = docs.select(own.alias("id"), F.col(text_col).alias("body"))
     keys = _documents_to_search(rows, known, hint)
     lines = F.transform(F.split("body", "\n"), words_of)
-    passages = (rows.join(keys, F.col("id").eqNullSafe(F.col("held_by"))).select("id", "keys", lines.alias("lines"))
+    passages = (rows.join(keys, F.col("id") == F.col("held_by")).select("id", "keys", lines.alias("lines"))
                 .select("id", "keys", F.transform("lines", F.size).alias("line_words"), pairs_of(F.flatten("lines")).alias("pairs"))
                 .select("id", "line_words", "pairs", F.explode("keys").alias("key")).join(hint(known), "key")
                 .select("*", F.inline(_passages(similarity))))
@@ -223,7 +225,7 @@ def find_notices(docs: DataFrame, templates: DataFrame, similarity: float = 0.8,
     whole = (F.col("start") == 0) & (F.col("end") == F.size("pairs") - 1) & (F.col("first.line") < F.col("final.line"))
     found = (found.where((F.col("n") >= LEAST_INSIDE) | fills)
              .select("id", "start", "end", "license_id", "both", "dice", F.when(whole, 0).otherwise(F.col("first.line")).alias("line_no")))
-    return _without_overlaps(found).select(F.col("id").alias(id_col), "best.line_no", "best.license_id", (-F.col("best.d")).alias("dice"))
+    return _without_overlaps(found).select(F.col("id.id").alias(id_col), "best.line_no", "best.license_id", (-F.col("best.d")).alias("dice"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

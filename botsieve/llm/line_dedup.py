@@ -93,13 +93,13 @@ def without_lines(min_chars: int):
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text", report: str = "lines") -> DataFrame:
     """Remove lines held by ``min_documents`` documents or more, except in the smallest id.
 
     Lines are compared with white space stripped at both ends and A-Z in lower case;
     lines of fewer than ``min_chars`` characters always stay. The result has all columns
-    of ``docs``, the text without its dropped lines, and a struct ``lines`` with
-    n_lines (before dropping) and n_dropped.
+    of ``docs``, the text without its dropped lines, and a struct named by ``report`` with
+    n_lines (before dropping) and n_dropped. A column of that name is replaced.
 
     A null text counts as one empty line and comes back empty. Rows that repeat an id
     are one document when documents are counted. Rows without an id keep all lines.
@@ -116,8 +116,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     cut = (packed.join(gone, "id", "left")
            .select("row", without_lines(min_chars)(F.col(f"row.{text_col}"), "digests").alias("cut")))
     return cut.select(
-        *[F.col("cut.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
-        F.struct("cut.n_lines", "cut.n_dropped").alias("lines"))
+        *[F.col("cut.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != report],
+        F.struct("cut.n_lines", "cut.n_dropped").alias(report))
 
 
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

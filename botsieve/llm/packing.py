@@ -125,6 +125,10 @@ class Limits:
     segments: int = 256
     loss_tokens: int = 4096
 
+    def __post_init__(self):
+        if min(self.tokens, self.segments, self.loss_tokens) < 1:
+            raise ValueError("every limit must be at least 1")
+
 
 @dataclass
 class Piece:

@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text, copies of one text side by side. A sample
 that favours large records gives splitters at equal shares of all bytes; ranges that turn
 out overfull are sampled again and divided further. Sizes are then summed range by range,
-so each record knows how many bytes lie before it, and that decides its shard.
+so each record knows how many bytes lie before it, and that decides its shard. Heavy texts
+get their shards first, so that all their copies stay together.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from botsieve.sources.tables import read_table
 
 OVERHEAD_BYTES = 16     # what a record takes besides its text
 SAMPLES_PER_RANGE = 32
-TOGETHER = 0.05         # copies of one text stay together up to this share of a shard
+HEAVY = 0.01            # share of a shard from which a text, with its copies, is placed before the others
 _FIRST = -(1 << 63)
 
 
@@ -57,12 +58,30 @@ def _whole_texts(splitters: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return moved
 
 
+def _place(heavy: list[tuple[int, int, int]], shards: int, total: int) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """Give each heavy text, heaviest first, to the shard with most room left.
+
+    ``heavy`` holds (hash, bytes, rows). Returns (hash, shard, rows of heavy texts before it in
+    that shard), and where each shard's share of the light texts' bytes ends.
+    """
+    room, rows, placed = np.full(shards, total / shards), np.zeros(shards, int), []
+    for hash_, size, count in sorted(heavy, key=lambda g: (-g[1], g[0])):
+        shard = int(room.argmax())
+        placed.append((hash_, shard, int(rows[shard])))
+        room[shard] -= size
+        rows[shard] += count
+    room = np.maximum(room, 0)
+    light = total - sum(size for _, size, _ in heavy)
+    return placed, np.cumsum(room) * (light / room.sum() if room.sum() else 1)
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every row to one of ``shards`` shards of near equal bytes.
 
     Returns the id, size (bytes of the text and 16 more), text_crc32, shard, and slot, the
     row's gapless place in its shard. Copies of a text share a shard unless together they
-    weigh more than a twentieth of one.
+    weigh more than a whole one. Texts that weigh more than a hundredth of a shard, copies
+    included, are placed first, and the others fill up what room these leave.
 
     A null text has no bytes. Repeated rows each get a place of their own, and so do rows
     without an id. Ids are whole numbers. An empty table gives an empty table.
@@ -73,12 +92,18 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
         (F.octet_length(body) + OVERHEAD_BYTES).cast("long").alias("size"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(_FIRST + 1)).alias("order")), "records")
     total = records.agg(F.sum("size")).first()[0] or 0
+    texts = records.groupBy("hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    heavy, ends = _place([tuple(r) for r in texts.where(    # at most 100 texts a shard
+        (F.col("bytes") > HEAVY * total / shards) & ((F.col("rows") == 1) | (F.col("bytes") <= total / shards))).collect()], shards, total)
+    own = F.broadcast(spark.createDataFrame(heavy, "hash long, own_shard int, rows_ahead long"))
+    records = records.join(own, "hash", "left").withColumn("light", F.col("own_shard").isNull().cast("long"))
     ranges = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     splitters = _whole_texts(_splitters(records, ranges, total))
     while True:
         placed = records.withColumn("range", _range_number(splitters)("hash", "order"))
         weights = {r["range"]: r for r in placed.groupBy("range").agg(
-            F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
+            F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.sum(F.col("size") * F.col("light")).alias("light_bytes"),
+            F.sum("light").alias("light_rows")).collect()}
         full = [k for k, r in weights.items() if r["bytes"] > 3 * total / ranges and r["rows"] > 1000]
         more = set(splitters)
         for k in full:
@@ -87,24 +112,32 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
         if len(more) == len(splitters):
             break
         splitters = sorted(more)
-    before, rows, starts = 0, 0, []
+    before, starts = np.zeros(3, int), []
     for k in sorted(weights):
-        starts.append((k, before, rows))
-        before, rows = before + weights[k]["bytes"], rows + weights[k]["rows"]
-    offsets = F.broadcast(spark.createDataFrame(starts, "range int, bytes_before long, rows_before long"))  # a row a range
-    in_order = Window.partitionBy("range").orderBy("hash", "order")
+        starts.append((k, *before.tolist()))
+        before += [weights[k][c] for c in ("light_bytes", "light_rows", "rows")]
+    offsets = F.broadcast(spark.createDataFrame(starts, "range int, bytes_before long, light_before long, rows_before long"))  # a row a range
+    in_order = Window.partitionBy("range").orderBy("hash", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     of_text = Window.partitionBy("range", "hash")
-    end = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("bytes_before")
-    at = (placed.join(offsets, "range").withColumn("end", end)
-          .withColumn("row", F.row_number().over(in_order) + F.col("rows_before"))
+    at = (placed.join(offsets, "range").withColumn("end", F.sum(F.col("size") * F.col("light")).over(in_order) + F.col("bytes_before"))
+          .withColumn("light_row", F.sum("light").over(in_order) + F.col("light_before"))
+          .withColumn("row", F.count("*").over(in_order) + F.col("rows_before"))
           .withColumn("copies_end", F.max("end").over(of_text)).withColumn("copies", F.sum("size").over(of_text)))
-    alone = F.col("copies") > TOGETHER * total / shards
+
+    @F.arrow_udf("int")
+    def light_shard(middle: pa.Array) -> pa.Array:
+        return pa.array(np.minimum(np.searchsorted(ends, np.array(middle), "right"), shards - 1), pa.int32())
+
+    alone = F.col("copies") > HEAVY * total / shards        # copies that outweigh a shard are dealt one by one
     middle = F.when(alone, F.col("end") - F.col("size") / 2).otherwise(F.col("copies_end") - F.col("copies") / 2)
-    sharded = cut_lineage(at.select("id", "size", "text_crc32", "row", F.least(
-        F.floor(middle * shards / max(total, 1)), F.lit(shards - 1)).cast("int").alias("shard")), "sharded")
-    first = sharded.groupBy("shard").agg(F.min("row").alias("first"))
-    return sharded.join(F.broadcast(first), "shard").select(    # a row a shard
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("row") - F.col("first")).alias("slot"))
+    sharded = cut_lineage(at.select("id", "hash", "size", "text_crc32", "light", "light_row", "row", "rows_ahead",
+                                    F.coalesce("own_shard", light_shard(middle)).alias("shard")), "sharded")
+    lights = sharded.where("light = 1").groupBy("shard").agg(F.min("light_row").alias("first_light"), F.count("*").alias("lights"))
+    first = sharded.where("light = 0").groupBy("hash").agg(F.min("row").alias("first"))
+    slot = F.when(F.col("light") == 1, F.col("light_row") - F.col("first_light")).otherwise(
+        F.coalesce("lights", F.lit(0)) + F.col("rows_ahead") + F.col("row") - F.col("first"))
+    return (sharded.join(F.broadcast(lights), "shard", "left").join(F.broadcast(first), "hash", "left")     # a row a shard or heavy text
+            .select(F.col("id").alias(id_col), "size", "text_crc32", "shard", slot.alias("slot")))
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_col: str = "doc_id") -> None:

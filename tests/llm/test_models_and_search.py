@@ -138,6 +138,17 @@ def test_licence_notices(spark):
     assert {r.doc_id for r in found} == {1, 2, 7}
 
 
+def test_licence_notices_of_rows_without_an_id(spark):
+    texts = [(None, f"{text}") for _, text in NOTICES[:3]] + [(None, NOTICES[0][1])]
+    found = find_notices(spark.createDataFrame(texts, DOCS), spark.createDataFrame(NOTICES, "license_id string, text string")).collect()
+    assert sorted(r.license_id for r in found) == sorted(i for i, _ in NOTICES[:3])
+
+
+def test_limits_below_one_are_refused():
+    with pytest.raises(ValueError):
+        Limits(segments=0)
+
+
 def test_licence_notices_in_boxes_and_indented(spark):
     texts = {1: "/*" + "Licensed under the MIT License".center(76) + "*/", 2: " " * 2000 + "Licensed under the MIT License",
              3: "Licensed   under   the" + " ." * 60 + "   MIT   License"}

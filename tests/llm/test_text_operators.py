@@ -2,6 +2,7 @@
 
 import collections
 import re
+import zlib
 
 import pytest
 
@@ -117,6 +118,33 @@ def test_shards_are_even_and_gapless(spark, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_copies_of_a_text_share_a_shard(spark):
+    texts = {i: f"text {i} " * (i % 7 + 1) for i in range(4_000)}
+    shard_bytes = sum(len(t) + 16 for t in texts.values()) / 8 * 1.45
+    for group, percent in enumerate((5, 15, 30, 55, 66, 80, 95)):    # copies that together weigh this much of a shard
+        text = f"copied text number {group}, which is quite long"
+        texts |= {10_000 * (group + 1) + k: text for k in range(int(shard_bytes * percent / 100 / (len(text) + 16)))}
+    docs = spark.createDataFrame(corpus.rows(texts), corpus.SCHEMA).repartition(6)
+    shards, sizes, slots = collections.defaultdict(set), collections.Counter(), collections.defaultdict(list)
+    for r in shard_documents(docs, 8).collect():
+        assert r.text_crc32 == zlib.crc32(texts[r.doc_id].encode())
+        shards[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert all(len(s) == 1 for s in shards.values())
+    assert len(sizes) == 8 and max(sizes.values()) < 1.03 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_lines_of_a_table_with_a_column_of_that_name(spark):
+    rows = [(1, "a line seen twice", "old"), (2, "a line seen twice", "old")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lines string")
+    assert sorted((r.doc_id, r.text, r.lines.n_dropped) for r in drop_shared_lines(table).collect()) == [
+        (1, "a line seen twice", 0), (2, "", 1)]
+    kept = drop_shared_lines(table, report="cut").collect()
+    assert {r.lines for r in kept} == {"old"} and sum(r.cut.n_dropped for r in kept) == 1
+
+
 @pytest.mark.parametrize("operator", [drop_shared_lines, near_duplicate_groups, drop_repeated_passages,
                                       drop_repeated_strings, shard_documents])
 def test_empty_table(empty, operator):
