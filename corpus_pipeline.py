@@ -24,7 +24,11 @@ MIN_QUALITY = 0.3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject.
+
+    Null and empty texts are judged like others, and repeated rows stay or go together.
+    An empty table stays empty.
+    """
     model = train_quality_model(docs, read_table(spark, folder, "labels"))
     return docs.where(quality_score(model)(docs["text"]) >= MIN_QUALITY)
 
@@ -32,7 +36,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that a document with a smaller id also has.
 
-    ``n_chars`` follows the shortened text.
+    ``n_chars`` follows the shortened text. A null text becomes empty. Rows that repeat an
+    id lose the same lines, and rows without an id keep all. An empty table stays empty.
     """
     cut = drop_shared_lines(docs)
     n_chars = F.when(F.col("lines.n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
@@ -40,18 +45,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    """The document with the smallest id of each group of near duplicates.
+
+    Documents are near when they share four fifths of their pairs of neighbouring words, so a
+    copy stays near after an edit in every fifteenth word. Those without words and rows
+    without an id stay. Rows that repeat an id are one document. An empty table stays empty.
+    """
+    copies = near_duplicate_groups(docs, shingle_words=2).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null and empty texts hold none, and repeated rows stay or go together."""
     return drop_leaked(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens, packed into training sequences."""
+    """The documents' tokens, packed into training sequences. Null texts are empty; repeated rows are packed as often as they occur."""
     return pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
