@@ -17,7 +17,7 @@ from botsieve.functions.counters import is_click, with_counters
 from botsieve.functions.decode import decode_events as decode_event_text
 from botsieve.functions.decode import decode_partner_lines, utf8_text
 from botsieve.functions.rules import is_bot
-from botsieve.functions.timebuckets import floor_to, window_starts_of_pane
+from botsieve.functions.timebuckets import floor_to, step_number, window_starts_of_pane
 from botsieve.operators.blocklist import compact
 from botsieve.operators.detection import flagged
 from botsieve.operators.labels import label, seconds_to_micros
@@ -39,6 +39,16 @@ CAST_PAYLOAD_SQL = """
 SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode("key") AS key_text, decode("value") AS value_text
 FROM kafka_records"""
 
+TOPIC_DELIVERY_AUDIT_SQL = """
+WITH ends AS (SELECT topic, "partition" AS p, MIN("offset") AS a, MAX("offset") AS b FROM kafka_records GROUP BY ALL),
+every AS (SELECT topic, p, unnest(range(a, b + 1)) AS o FROM ends),
+counted AS (SELECT e.topic, e.p, e.o, COUNT(k.topic) AS n, MIN(k."timestamp") AS t1, MAX(k."timestamp") AS t2
+            FROM every e LEFT JOIN kafka_records k ON k.topic = e.topic AND k."partition" = e.p AND k."offset" = e.o GROUP BY ALL),
+runs AS (SELECT *, o - row_number() OVER (PARTITION BY topic, p, n ORDER BY o) AS run FROM counted)
+SELECT topic, p AS "partition", MIN(o) AS first_offset, MAX(o) AS last_offset, n AS deliveries, MIN(t1) AS first_arrival,
+       MAX(t2) AS last_arrival
+FROM runs GROUP BY topic, p, n, run"""
+
 SOURCE_JSON_LINES_SQL = """
 SELECT DISTINCT ON (file_name, line_no) file_name, line_no, "value" FROM partner_lines"""
 
@@ -52,6 +62,44 @@ def source_kafka(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root)
 
 
+def delivery_stretches(records: DataFrame, block: int = 100_000) -> DataFrame:
+    """How often each stretch of offsets was delivered: topic, partition, first_offset, last_offset,
+    deliveries, first_arrival and last_arrival.
+
+    Every row of ``records`` is a delivery. Offsets between others that never came count 0.
+    Stretches are found in blocks of offsets first; only these few are put in order over a
+    whole partition.
+    """
+    times = [F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")]
+    offsets = (records.withColumn("first_arrival", F.col("timestamp")).withColumn("last_arrival", F.col("timestamp"))
+               .groupBy("topic", "partition", F.col("offset").alias("first_offset")).agg(F.count("*").alias("deliveries"), *times)
+               .withColumn("last_offset", F.col("first_offset")))
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        """Rows with neighbours of as many deliveries made one."""
+        order = Window.partitionBy(*keys).orderBy("first_offset")
+        apart = ((F.col("first_offset") != F.lag("last_offset").over(order) + 1)
+                 | (F.col("deliveries") != F.lag("deliveries").over(order)))
+        return (rows.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("apart").over(order))
+                .groupBy(*keys, "run", "deliveries")
+                .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), *times).drop("run"))
+
+    in_blocks = joined(offsets.withColumn("block", step_number("first_offset", block)), "topic", "partition", "block")
+    runs = joined(in_blocks.drop("block"), "topic", "partition")
+    before = F.lag("last_offset").over(Window.partitionBy("topic", "partition").orderBy("first_offset"))
+    own = F.struct("first_offset", "last_offset", "deliveries", "first_arrival", "last_arrival")
+    never = F.lit(None).cast("timestamp")
+    gap = F.struct((F.col("before") + 1).alias("first_offset"), (F.col("first_offset") - 1).alias("last_offset"),
+                   F.lit(0).cast("bigint").alias("deliveries"), never.alias("first_arrival"), never.alias("last_arrival"))
+    return runs.withColumn("before", before).select(
+        "topic", "partition", F.inline(F.when(F.col("first_offset") > F.col("before") + 1, F.array(gap, own)).otherwise(F.array(own))))
+
+
+def topic_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of each topic partition by how often they were delivered."""
+    return delivery_stretches(read_table(spark, root, KAFKA_RECORDS).select("topic", "partition", "offset", "timestamp"))
+
+
 def cast_payload(spark: SparkSession, root: str) -> DataFrame:
     """Key and value bytes of each record as UTF-8 text."""
     return payload_text(_records(spark, root))

@@ -25,6 +25,8 @@ from botsieve.streaming.sinks import Snapshots, write_batch
 RECORD_KEY = ["topic", "partition", "offset"]
 OFFSETS_A_BLOCK = 100_000
 PROFILE_PARTITION = 3600            # seconds; every partition that a batch touches costs a file
+PROFILE_SCHEMA = ("ip string, pane_start bigint, clicks bigint, views bigint, categories array<bigint>, period bigint, "
+                  "batch_id bigint")
 LISTED_PARTITIONS = 1000            # a batch that touches more table partitions reads them all
 DATED_UNTIL = 4_102_444_800         # 2100; times outside 1970 to 2100 share one table partition
 
@@ -84,10 +86,14 @@ class LiveWindows:
     clicks, views and ``time_col`` in whole seconds; those that are not ok count nowhere. Windows are judged by all records so far.
     Events whose windows no timestamp can hold lie in no window. A replayed batch writes
     the same rows again.
+
+    Windows that are over, since a later minute has begun, go once more to ``finished``, each
+    in one batch and with all its records so far.
     """
 
     def __init__(self, folder: str, time_col: str, sink: Callable[[DataFrame, int], None],
-                 config: DetectionConfig = DEFAULT):
+                 config: DetectionConfig = DEFAULT, finished: Callable[[DataFrame, int], None] | None = None):
+        self.clock, self.finished = Snapshots(os.path.join(folder, "clock"), "minute bigint"), finished
         self.records = RecordLog(os.path.join(folder, "records"))
         self.panes = os.path.join(folder, "hourly_profiles")
         self.time_col, self.sink, self.config = time_col, sink, config
@@ -101,12 +107,29 @@ class LiveWindows:
             self.records.add(batch, batch_id)
             write_batch(panes.withColumn("period", period_of(F.col("pane_start"), PROFILE_PARTITION)), self.panes, batch_id, "period")
             periods = panes.select(F.explode(F.array(*[period_of(F.col("pane_start") + d, PROFILE_PARTITION) for d in range(-size, size + 1, min(size, PROFILE_PARTITION))])))
-            stored = read_partitions(self.panes, "period", periods, "ip string, pane_start bigint, clicks bigint, "
-                                     "views bigint, categories array<bigint>, period bigint, batch_id bigint")
+            stored = read_partitions(self.panes, "period", periods, PROFILE_SCHEMA)
             starts = window_starts_of_pane("pane_start", pane_width(size, slide), size, slide)
             touched = panes.select("ip", F.explode(starts).alias("window_start")).distinct()
             profiles = profiles_of_panes(stored, size, slide, only=touched)
             self.sink(flagged(with_window_times(profiles, self.config), self.config), batch_id)
+            if self.finished:
+                self._finish(panes, batch_id)
         finally:
             for kept in (panes, batch):
                 kept.unpersist()
+
+    def _finish(self, panes: DataFrame, batch_id: int) -> None:
+        """Pass on the flagged windows that ended since the last batch's latest minute."""
+        spark, size, slide = panes.sparkSession, self.config.window_seconds, self.config.slide_seconds
+        first, last = panes.agg(F.min("pane_start"), F.max("pane_start")).first()
+        before = self.clock.before(spark, batch_id).first()
+        since = first if before is None else before["minute"]
+        now = since if last is None else max(since, last)
+        if now is None:         # no record yet
+            return
+        if now > since:
+            hours = spark.range(since - size, now + PROFILE_PARTITION, PROFILE_PARTITION).select(period_of(F.col("id"), PROFILE_PARTITION))
+            stored = read_partitions(self.panes, "period", hours, PROFILE_SCHEMA).where(F.col("pane_start").between(since - size, now - 1))
+            ended = profiles_of_panes(stored, size, slide).where((F.col("window_start") + size > since) & (F.col("window_start") + size <= now))
+            self.finished(flagged(with_window_times(ended, self.config), self.config), batch_id)
+        self.clock.write(spark.createDataFrame([(now,)], "minute bigint"), batch_id)

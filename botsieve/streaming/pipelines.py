@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,12 +33,12 @@ from botsieve.plans.partners import hot_window_ends, label_by_request_rate
 from botsieve.session import checkpoint_root
 from botsieve.streaming.live_tables import LiveTables
 from botsieve.streaming.live_windows import RECORD_KEY, LiveWindows, RecordLog
-from botsieve.streaming.sinks import DetectionLogSink, EventTableSink, InsertIfAbsentSink
+from botsieve.streaming.sinks import DetectionLogSink, EventTableSink, InsertIfAbsentSink, write_batch
 
 RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                  "timestamp timestamp, timestampType int")
 
-ALL_ROWS = 2_000_000_000
+SHOWN_ROWS = 100        # of a batch's finished slides; the table holds them all
 
 
 def checkpoint_for(spark: SparkSession, query_name: str, checkpoint: str | None = None) -> str:
@@ -102,30 +103,36 @@ def start_event_time_detection(records: DataFrame, detections_path: str, query_n
 
 def start_arrival_time_detection(records: DataFrame, blocklist_path: str, query_name: str = "arrival_time_detection",
                                  config: DetectionConfig = DEFAULT, console: bool = True,
-                                 available_now: bool = False, checkpoint: str | None = None) -> StreamingQuery:
-    """Detect by arrival time: insert-if-absent listings, and the console feed of each slide."""
+                                 available_now: bool = False, checkpoint: str | None = None,
+                                 slides_path: str | None = None) -> StreamingQuery:
+    """Detect by arrival time: insert-if-absent listings, and the flagged addresses of each slide.
+
+    An address is listed as soon as a window flags it. A slide is written to ``slides_path`` (by
+    default a table in the checkpoint folder) and printed once, when it is over.
+    """
     events = with_counters(decoded_record_stream(records).drop("value_text")).withColumn("arrived", F.unix_seconds("arrival_time"))
     checkpoint = checkpoint_for(records.sparkSession, query_name, checkpoint)
-    blocklist = InsertIfAbsentSink(blocklist_path, config)
+    slides = SlideSink(slides_path or os.path.join(checkpoint, "slides"), console)
+    windows = LiveWindows(os.path.join(checkpoint, "windows"), "arrived", InsertIfAbsentSink(blocklist_path, config), config, slides)
+    writer = events.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(windows)
+    return _trigger(writer, "60 seconds", available_now).start()
 
-    def sink(flagged: DataFrame, batch_id: int) -> None:
-        flagged = flagged.persist()
-        try:
-            blocklist(flagged, batch_id)
-            if console:
-                print_slides(flagged)
-        finally:
-            flagged.unpersist()
 
-    writer = (events.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
-              .foreachBatch(LiveWindows(os.path.join(checkpoint, "windows"), "arrived", sink, config)))
-    return _trigger(writer, "60 seconds", available_now).start()
+class SlideSink:
+    """Writes the flagged addresses of finished slides to a table, and shows the first of them to operators."""
 
+    def __init__(self, path: str, console: bool = True):
+        self.path, self.console = path, console
 
-def print_slides(flagged: DataFrame) -> None:
-    """Print the flagged addresses of each slide for operators."""
-    (flagged.select(F.col("window_end").alias("slide_end"), "ip").write.format("console").mode("append")
-     .option("numRows", ALL_ROWS).option("truncate", "false").save())
+    def __call__(self, flagged: DataFrame, batch_id: int) -> None:
+        write_batch(flagged.select(F.col("window_end").alias("slide_end"), "ip"), self.path, batch_id)
+        if self.console:
+            try:
+                rows = flagged.sparkSession.read.parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+            except AnalysisException:   # no flagged address, no partition
+                return
+            print(f"{rows.count()} flagged addresses in {self.path}, batch {batch_id}")
+            rows.orderBy("slide_end", "ip").show(SHOWN_ROWS, truncate=False)
 
 
 def start_topic_ingest(records: DataFrame, events_path: str, quarantine_path: str,

@@ -210,6 +210,24 @@ def test_arrival_time_detection_lists_once_and_prints(spark, tmp_dir):
     assert listed.where(F.col("expires_at") <= F.col("listed_at")).count() == 0
 
 
+def test_each_slide_is_printed_once_after_its_end(spark, tmp_dir, capsys):
+    # made-up traffic: two addresses that only click, seen over several triggers, and one that stops clicking only
+    def clicks(ip, start, n=6, action="click"):
+        return [(T0 + start + i, 1000, ip, action) for i in range(n)]
+
+    batches = [clicks("1.1.1.1", 0) + clicks("3.3.3.3", 5), clicks("2.2.2.2", 70) + clicks("3.3.3.3", 20, 3, "view"),
+               clicks("1.1.1.1", 130, 1), clicks("4.4.4.4", 2_000, 1, "view")]
+    records = [_records(spark, rows, 100 * k) for k, rows in enumerate(batches)]
+    checkpoint, slides = os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "slides")
+    stream = _ordered_stream(spark, os.path.join(tmp_dir, "src"), records)
+    pipelines.start_arrival_time_detection(stream, os.path.join(tmp_dir, "blocklist"), available_now=True, checkpoint=checkpoint,
+                                           slides_path=slides).awaitTermination()
+    printed = sorted((r.ip, r.s - T0) for r in spark.read.parquet(slides).select("ip", F.unix_seconds("slide_end").alias("s")).collect())
+    # records arrive five seconds after their event; the third address is no bot by the end of its first minute
+    assert printed == [("1.1.1.1", s) for s in range(60, 601, 60)] + [("2.2.2.2", s) for s in range(120, 661, 60)]
+    assert "flagged addresses" in capsys.readouterr().out
+
+
 def test_transition_stream_matches_batch_pairs(spark, tmp_dir):
     from botsieve.streaming.state import transition_stream
     src = os.path.join(tmp_dir, "src")
