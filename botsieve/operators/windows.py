@@ -12,13 +12,14 @@ row per task and pane before anything moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT, DetectionConfig
 from botsieve.functions.timebuckets import floor_to, pane_width, window_starts_of_pane
 
 TIMESTAMP_SECONDS = 9_223_372_000_000       # timestamps count microseconds in 64 bits
+STRETCH = 60                                # windows lengths of time that one group of sorted panes covers
 
 
 def merged_categories(sets: Column | str) -> Column:
@@ -31,9 +32,11 @@ def merged_categories(sets: Column | str) -> Column:
 def pane_profiles(df: DataFrame, time_col: str, size: int, slide: int, keys: tuple[str, ...] = ("ip",),
                   category_col: str = "category_id", clicks_col: str = "clicks", views_col: str = "views",
                   categories_are_sets: bool = False) -> DataFrame:
-    """Per key and pane: pane_start, clicks, views and the distinct categories."""
+    """Per key and pane: pane_start, clicks, views and the distinct categories. A ``time_col`` of
+    that name holds starts of panes already."""
     categories = merged_categories(category_col) if categories_are_sets else F.collect_set(category_col)
-    return (df.groupBy(*keys, floor_to(time_col, pane_width(size, slide)).alias("pane_start"))
+    pane = F.col(time_col) if time_col == "pane_start" else floor_to(time_col, pane_width(size, slide)).alias("pane_start")
+    return (df.groupBy(*keys, pane)
             .agg(F.sum(clicks_col).alias("clicks"), F.sum(views_col).alias("views"), categories.alias("categories")))
 
 
@@ -50,10 +53,54 @@ def profiles_of_panes(panes: DataFrame, size: int, slide: int, keys: tuple[str,
                  merged_categories("categories").alias("categories")))
 
 
+def by_stretch(panes: DataFrame, size: int, slide: int, keys: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+    """Panes dealt by key and ``_stretch``, the stretch of time in which windows start. Panes that
+    also lie in windows of the stretch before are copied there."""
+    stretch = STRETCH * size // slide * slide
+    first = F.col("pane_start") + (pane_width(size, slide) - size + slide - 1)
+    stretches = F.array_distinct(F.array(floor_to(floor_to(first, slide), stretch), floor_to("pane_start", stretch)))
+    return panes.select("*", F.explode(stretches).alias("_stretch")).repartition(
+        *([partitions] if partitions else []), *keys, "_stretch")
+
+
+def sliding_totals(panes: DataFrame, size: int, slide: int, keys: tuple[str, ...], sums: tuple[str, ...],
+                   sets: str | None = None, above: int | None = None, partitions: int | None = None) -> DataFrame:
+    """Per key and window with a pane: window_start, the totals of ``sums`` and the sorted union of ``sets``.
+
+    ``panes`` has one row per key and pane_start. With ``above``, only windows whose first total
+    exceeds it come out; ``sums`` must not be negative then. ``partitions`` is for large tables.
+    """
+    pane, stretch = pane_width(size, slide), STRETCH * size // slide * slide
+    start = F.col("pane_start")
+    first, last = floor_to(start + (pane - size + slide - 1), slide), floor_to(start, slide)
+    dealt = by_stretch(panes.select(*keys, "pane_start", *sums, *([sets] if sets else [])), size, slide, keys, partitions)
+    in_order = Window.partitionBy(*keys, "_stretch").orderBy("pane_start")
+    ahead = in_order.rangeBetween(0, size - pane)
+    rows = dealt.select(*keys, "pane_start", "_stretch", F.lag("pane_start").over(in_order).alias("_before"),
+                        F.collect_list(F.struct("pane_start", *sums)).over(ahead).alias("_panes"),
+                        *([F.collect_list(sets).over(ahead).alias("_sets")] if sets else []),
+                        *([F.sum(sums[0]).over(ahead).alias("_most")] if above is not None else []))
+    if above is not None:
+        rows = rows.where(F.col("_most") > above)
+    start_from = F.greatest(first, F.col("_stretch"), floor_to("_before", slide) + slide)
+    start_to = F.least(last, F.col("_stretch") + (stretch - slide))
+    starts = F.when(start_from <= start_to, F.sequence(start_from, start_to, F.lit(slide).cast("bigint")))
+    windows = rows.select(*keys, "_panes", *(["_sets"] if sets else []), F.explode(starts).alias("window_start"))
+    windows = windows.withColumn("_panes", F.filter("_panes", lambda p: p["pane_start"] < F.col("window_start") + size))
+    totals = windows.select(*keys, "window_start", *[_total("_panes", c).alias(c) for c in sums], *([F.sort_array(F.array_distinct(
+        F.flatten(F.slice("_sets", 1, F.size("_panes"))))).alias(sets)] if sets else []))
+    return totals if above is None else totals.where(F.col(sums[0]) > above)
+
+
+def _total(rows: str, field: str) -> Column:
+    """The sum of a field over an array of rows, null where all are, as SUM has it."""
+    return F.aggregate(rows, F.lit(None).cast("bigint"), lambda total, row: F.coalesce(total + row[field], total, row[field]))
+
+
 def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,
                      keys: tuple[str, ...] = ("ip",), category_col: str = "category_id",
                      clicks_col: str = "clicks", views_col: str = "views",
-                     categories_are_sets: bool = False) -> DataFrame:
+                     categories_are_sets: bool = False, partitions: int | None = None) -> DataFrame:
     """Per key and window: clicks, views and the sorted distinct categories.
 
     ``time_col`` is a whole number in the unit of ``size`` and ``slide``.
@@ -62,7 +109,7 @@ def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,
     (partial profiles); otherwise it holds one category per row.
     """
     panes = pane_profiles(df, time_col, size, slide, keys, category_col, clicks_col, views_col, categories_are_sets)
-    return profiles_of_panes(panes, size, slide, keys)
+    return sliding_totals(panes, size, slide, keys, ("clicks", "views"), "categories", partitions=partitions)
 
 
 def within_timestamps(seconds: str) -> Column:
@@ -70,6 +117,11 @@ def within_timestamps(seconds: str) -> Column:
     return F.col(seconds).between(-TIMESTAMP_SECONDS, TIMESTAMP_SECONDS)
 
 
+def event_pane(config: DetectionConfig = DEFAULT) -> Column:
+    """The pane of an event's time, null at times beyond any timestamp: these lie in no window."""
+    return F.when(within_timestamps("unix_time"), floor_to("unix_time", pane_width(config.window_seconds, config.slide_seconds)))
+
+
 def with_window_times(profiles: DataFrame, config: DetectionConfig = DEFAULT) -> DataFrame:
     """Profiles of windows that start at epoch seconds, with their bounds as timestamps."""
     return profiles.select(
@@ -86,12 +138,13 @@ def event_time_profiles(events: DataFrame, config: DetectionConfig = DEFAULT) ->
     return with_window_times(sliding_profiles(timed, "unix_time", config.window_seconds, config.slide_seconds), config)
 
 
-def micros_profiles(events: DataFrame, micros_col: str, config: DetectionConfig = DEFAULT) -> DataFrame:
+def micros_profiles(events: DataFrame, micros_col: str, config: DetectionConfig = DEFAULT,
+                    partitions: int | None = None) -> DataFrame:
     """Per ip and window over a microsecond time column (arrival time, or a number
     read as milliseconds)."""
     size = config.window_seconds * 1_000_000
     slide = config.slide_seconds * 1_000_000
-    prof = sliding_profiles(events, micros_col, size, slide)
+    prof = sliding_profiles(events, micros_col, size, slide, partitions=partitions)
     return prof.select(
         "ip",
         F.timestamp_micros("window_start").alias("window_start"),

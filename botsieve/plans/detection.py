@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT, DetectionConfig
+from botsieve.functions.timebuckets import floor_to, pane_width
 from botsieve.operators import detection as det
-from botsieve.operators.windows import (arrival_time_profiles, event_time_profiles,
-                                        millisecond_profiles)
-from botsieve.sources.tables import PROFILE_COLUMNS, events
+from botsieve.operators.windows import event_pane, micros_profiles, millisecond_profiles, sliding_profiles, with_window_times
+from botsieve.sources.tables import complete_events, event_partitions, events
 
 # Complete ad events, one row per event id, with click and view counters.
 CLEAN_EVENTS_SQL = """
@@ -140,7 +140,16 @@ FROM wins"""
 
 
 def _event_windows(spark: SparkSession, root: str, config: DetectionConfig = DEFAULT) -> DataFrame:
-    return event_time_profiles(events(spark, root), config)
+    ev = events(spark, root, "ip", "category_id", "clicks", "views", near={"pane_start": event_pane(config)})
+    return with_window_times(sliding_profiles(ev, "pane_start", config.window_seconds, config.slide_seconds,
+                                              partitions=event_partitions(spark, root)), config)
+
+
+def _arrival_windows(spark: SparkSession, root: str, config: DetectionConfig = DEFAULT) -> DataFrame:
+    """Profiles per ip and window of arrival time, to the microsecond."""
+    pane = floor_to(F.unix_micros("arrival_time"), pane_width(config.window_seconds, config.slide_seconds) * 1_000_000)
+    ev = events(spark, root, "ip", "category_id", "clicks", "views", near={"pane_start": pane})
+    return micros_profiles(ev, "pane_start", config, event_partitions(spark, root))
 
 
 def window_event_time(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +159,7 @@ def window_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 def window_arrival_time(spark: SparkSession, root: str) -> DataFrame:
     """Profile per ip and 10-minute arrival-time window, as an ingestion-time path sees it."""
-    return arrival_time_profiles(events(spark, root, "ip", "category_id", "clicks", "views", "arrival_time"))
+    return _arrival_windows(spark, root)
 
 
 def window_millisecond_reading(spark: SparkSession, root: str) -> DataFrame:
@@ -208,11 +217,9 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def first_detection_per_ip(spark: SparkSession, root: str) -> DataFrame:
     """Per flagged address: first event, end of the first flagged window, and the delay."""
-    ev = events(spark, root)
-    windows = event_time_profiles(ev)
-    first_flag = (det.flagged(windows).groupBy("ip")
+    first_flag = (det.flagged(_event_windows(spark, root)).groupBy("ip")
                   .agg(F.min("window_end").alias("first_flag_end")))
-    first_seen = ev.groupBy("ip").agg(F.min("unix_time").alias("first_seen_s"))
+    first_seen = complete_events(spark, root).groupBy("ip").agg(F.min("unix_time").alias("first_seen_s"))
     return (first_flag.join(first_seen, "ip")
             .select("ip", F.timestamp_seconds("first_seen_s").alias("first_seen"), "first_flag_end",
                     (F.unix_seconds("first_flag_end") - F.col("first_seen_s")).alias("seconds_to_flag")))
@@ -230,10 +237,9 @@ def click_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def path_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Addresses flagged by exactly one of the event-time and arrival-time paths."""
-    ev = events(spark, root, *PROFILE_COLUMNS, "arrival_time")
-    by_event = det.flagged(event_time_profiles(ev)).select("ip").distinct() \
+    by_event = det.flagged(_event_windows(spark, root)).select("ip").distinct() \
         .withColumn("event_time", F.lit(True))
-    by_arrival = det.flagged(arrival_time_profiles(ev)).select("ip").distinct() \
+    by_arrival = det.flagged(_arrival_windows(spark, root)).select("ip").distinct() \
         .withColumn("arrival_time", F.lit(True))
     both = by_event.join(by_arrival, "ip", "full_outer")
     return (both.where(F.col("event_time").isNull() | F.col("arrival_time").isNull())

@@ -23,6 +23,7 @@ PARTNER_LINES = "partner_lines"
 IP_DETECTIONS = "ip_detections"
 IP_BLOCKLIST = "ip_blocklist"
 IP_PROFILES = "ip_profiles"
+ROWS_PER_PARTITION = 500_000
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,16 +37,43 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 PROFILE_COLUMNS = ("ip", "unix_time", "category_id", "clicks", "views")
 
 
-def events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def event_partitions(spark: SparkSession, root: str) -> int:
+    """How many partitions to deal ad events to, so that a task's memory does not grow with the table.
+
+    Adaptive execution would merge partitions by their compressed size, and aggregating these
+    short rows takes over twenty times that in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, read_table(spark, root, AD_EVENTS).count() // ROWS_PER_PARTITION + 1)
+
+
+def complete_events(spark: SparkSession, root: str) -> DataFrame:
+    """Ad events whose time, category, address and action are present, with counters. Repeated
+    deliveries are still in: for smallest and largest values, which they don't change."""
+    return with_counters(read_table(spark, root, AD_EVENTS).dropna(subset=["unix_time", "category_id", "ip", "typeID"]))
+
+
+def events(spark: SparkSession, root: str, *columns: str, near: dict[str, Column] | None = None) -> DataFrame:
     """Complete ad events, one per event id: event_id and ``columns`` (by default ``PROFILE_COLUMNS``).
 
     An event is complete when its time, category, address and action are present. That is
     judged in the scan, so the shuffle that removes repeated deliveries carries only the
     columns asked for, and a counter instead of the action's text.
+
+    ``near`` names further columns, such as a stretch of time. Events of one address that are
+    equal in them then meet in one partition, so grouping by these needs no shuffle of its own.
+    Events for which one of them is null are left out.
     """
     columns = columns or PROFILE_COLUMNS
-    complete = with_counters(read_table(spark, root, AD_EVENTS).dropna(subset=["unix_time", "category_id", "ip", "typeID"]))
-    return complete.select("event_id", *columns).distinct()
+    complete = complete_events(spark, root)
+    if near:
+        complete = complete.withColumns(near).dropna(subset=list(near))
+        columns = (*columns, *(c for c in near if c not in columns))
+    views = "clicks" in columns and "views" in columns       # one follows from the other
+    complete = complete.select("event_id", *[c for c in columns if not (views and c == "views")])
+    if near:
+        complete = complete.repartition(event_partitions(spark, root), "ip", *near)
+    once = complete.distinct()
+    return once.withColumn("views", 1 - F.col("clicks")).select("event_id", *columns) if views else once
 
 
 def detections(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Sliding-window profiles: membership, pane merging and edge times."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from botsieve.functions.timebuckets import window_starts
 from botsieve.operators.windows import event_time_profiles, sliding_profiles
+from botsieve.plans import detection
 
 
 def test_window_membership(spark):
@@ -45,3 +47,12 @@ def test_window_bounds_are_timestamps(spark):
     rows = event_time_profiles(df).select(F.unix_seconds("window_start").alias("s"),
                                           F.unix_seconds("window_end").alias("e")).collect()
     assert sorted((r.s, r.e) for r in rows)[0] == (5460, 6060)
+
+
+@pytest.mark.parametrize("job", [
+    detection.window_event_time,
+])
+def test_windows_are_not_shuffled(spark, sf0001, capsys, job):
+    job(spark, sf0001).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert exchanges and not any("window_start" in line for line in exchanges)
