@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from botsieve.config import DEFAULT
 from botsieve.functions.rules import is_bot
-from botsieve.functions.timebuckets import floor_to, window_starts_of_pane
+from botsieve.functions.timebuckets import floor_to
 from botsieve.operators.intervals import gap_runs
 from botsieve.operators.reports import top_k
 from botsieve.operators.sequences import trailing_counts, with_recent_previous
-from botsieve.operators.windows import within_timestamps
-from botsieve.sources.tables import events
+from botsieve.operators.windows import by_stretch, sliding_totals, within_timestamps
+from botsieve.sources.tables import event_partitions, events
 
 HOUR = 3600
 TOP_TRANSITIONS = 20
@@ -81,27 +81,40 @@ SELECT ip, s AS unix_time, clicks, views, n_categories,
 FROM hist"""
 
 
-def _rate_windows(ev: DataFrame, seconds: int) -> DataFrame:
-    """Per ip and window [w, w + seconds) over whole seconds: the event count.
-    Events at times that no timestamp can hold lie in no window."""
-    per_second = ev.where(within_timestamps("unix_time")).groupBy("ip", F.col("unix_time").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    spread = per_second.select("ip", "n", F.explode(window_starts_of_pane("t", 1, seconds, 1)).alias("w"))
-    return spread.groupBy("ip", "w").agg(F.sum("n").alias("requests"))
+def _active_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Per ip and second with events (pane_start): their number. Events at times that no
+    timestamp can hold lie in no window."""
+    second = F.when(within_timestamps("unix_time"), F.col("unix_time"))
+    return (events(spark, root, "ip", near={"pane_start": second})
+            .groupBy("ip", "pane_start").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def _hot_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per ip and window [w, w + 10) over whole seconds, where it has more than 20 events: their number."""
+    return sliding_totals(_active_seconds(spark, root), DEFAULT.rate_seconds, 1, ("ip",), ("requests",),
+                          above=DEFAULT.rate_limit,
+                          partitions=event_partitions(spark, root)).withColumnRenamed("window_start", "w")
 
 
 def rule_request_rate(spark: SparkSession, root: str) -> DataFrame:
     """(ip, 10-second window sliding by one second) with more than 20 requests."""
-    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
-    return (rate.where(F.col("requests") > F.lit(DEFAULT.rate_limit))
+    return (_hot_windows(spark, root)
             .select("ip", F.timestamp_seconds("w").alias("window_start"),
                     F.timestamp_seconds(F.col("w") + F.lit(DEFAULT.rate_seconds)).alias("window_end"),
                     "requests"))
 
 
 def peak_rate_per_ip(spark: SparkSession, root: str) -> DataFrame:
-    """Each address's largest 10-second request count and the first window reaching it."""
-    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
-    best = rate.groupBy("ip").agg(F.max(F.struct(F.col("requests"), (-F.col("w")).alias("neg_w"))).alias("best"))
+    """Each address's largest 10-second request count and the first window reaching it.
+
+    A largest count is also reached by a window that starts with an event. The first window to
+    reach it ends with the last event counted: if it held an earlier one too, it would count more.
+    """
+    size = DEFAULT.rate_seconds
+    ahead = Window.partitionBy("ip", "_stretch").orderBy("pane_start").rangeBetween(0, size - 1)
+    counts = by_stretch(_active_seconds(spark, root), size, 1, ("ip",), event_partitions(spark, root)).select(
+        "ip", F.sum("requests").over(ahead).alias("requests"), (size - 1 - F.max("pane_start").over(ahead)).alias("neg_w"))
+    best = counts.groupBy("ip").agg(F.max(F.struct("requests", "neg_w")).alias("best"))
     return best.select("ip", F.col("best.requests").alias("peak_requests"),
                        F.timestamp_seconds(-F.col("best.neg_w")).alias("peak_window_start"))
 
@@ -110,9 +123,7 @@ def detect_bots_request_rate(spark: SparkSession, root: str) -> DataFrame:
     """Listings by the request-rate rule: an address is listed from the end of its
     first hot 10-second window and released 600 s after the end of its last,
     hot windows less than 600 s apart sharing one listing."""
-    rate = _rate_windows(events(spark, root, "ip", "unix_time"), DEFAULT.rate_seconds)
-    hot_ends = (rate.where(F.col("requests") > F.lit(DEFAULT.rate_limit))
-                .select("ip", (F.col("w") + F.lit(DEFAULT.rate_seconds)).alias("e")))
+    hot_ends = _hot_windows(spark, root).select("ip", (F.col("w") + F.lit(DEFAULT.rate_seconds)).alias("e"))
     runs = gap_runs(hot_ends, ["ip"], "e", DEFAULT.ttl_seconds, bucket=HOUR, strict=True,
                     extra=[F.count(F.lit(1)).alias("n_windows")])
     return runs.select("ip", F.timestamp_seconds("run_start").alias("listed_at"),
@@ -149,14 +160,14 @@ def transition_pairs(ev: DataFrame, max_gap: int = DEFAULT.window_seconds) -> Da
 
 def transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per ip, 10-minute window (by the later event) and category pair: transition count."""
-    pairs = transition_pairs(events(spark, root, "ip", "unix_time", "category_id"))
+    pairs = transition_pairs(events(spark, root, "ip", "category_id", near={"unix_time": F.col("unix_time")}))
     size, slide = DEFAULT.window_seconds, DEFAULT.slide_seconds
-    panes = (pairs.where(within_timestamps("unix_time")).groupBy("ip", floor_to("unix_time", slide).alias("pane"), "from_category", "to_category")
+    panes = (pairs.where(within_timestamps("unix_time"))
+             .groupBy("ip", floor_to("unix_time", slide).alias("pane_start"), "from_category", "to_category")
              .agg(F.count(F.lit(1)).alias("n")))
-    spread = panes.select("ip", "from_category", "to_category", "n",
-                          F.explode(window_starts_of_pane("pane", slide, size, slide)).alias("ws"))
-    counted = spread.groupBy("ip", "ws", "from_category", "to_category").agg(F.sum("n").alias("n"))
-    return counted.select("ip", F.timestamp_seconds("ws").alias("window_start"), "from_category",
+    counted = sliding_totals(panes, size, slide, ("ip", "from_category", "to_category"), ("n",),
+                             partitions=event_partitions(spark, root))
+    return counted.select("ip", F.timestamp_seconds("window_start").alias("window_start"), "from_category",
                           "to_category", "n")
 
 
