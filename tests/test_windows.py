@@ -51,6 +51,8 @@ def test_window_bounds_are_timestamps(spark):
 
 @pytest.mark.parametrize("job", [
     detection.window_event_time,
+    detection.window_arrival_time,
+    detection.filter_bots,
 ])
 def test_windows_are_not_shuffled(spark, sf0001, capsys, job):
     job(spark, sf0001).explain()
