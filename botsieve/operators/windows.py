@@ -3,11 +3,9 @@
 A profile is (clicks, views, set of categories). Windows of ``size`` slide by
 ``slide``, so every event lies in size/slide windows. Rather than copying each
 event into all of its windows, events are first combined into panes -- the
-widest aligned buckets whose members share the same windows -- and only the
-per-pane profiles are copied into windows ("no pane, no gain", Li et al.,
-SIGMOD Record 2005). Both aggregations combine map-side before their shuffle,
-so an address sending a large share of all events is reduced to one partial
-row per task and pane before anything moves.
+widest aligned buckets whose members share the same windows ("no pane, no
+gain", Li et al., SIGMOD Record 2005). A sweep over the sorted panes of an
+address then gives the totals of its windows, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -67,34 +65,34 @@ def sliding_totals(panes: DataFrame, size: int, slide: int, keys: tuple[str, ...
                    sets: str | None = None, above: int | None = None, partitions: int | None = None) -> DataFrame:
     """Per key and window with a pane: window_start, the totals of ``sums`` and the sorted union of ``sets``.
 
-    ``panes`` has one row per key and pane_start. With ``above``, only windows whose first total
-    exceeds it come out; ``sums`` must not be negative then. ``partitions`` is for large tables.
+    A pane may come in several rows. With ``above``, only windows whose first total exceeds it come out. ``partitions`` is for large tables.
+
+    A sweep line: a pane counts from the first window start that reaches it to the last one.
+    Totals are running sums of what starts minus what ends, and hold for all windows up to the next change.
     """
     pane, stretch = pane_width(size, slide), STRETCH * size // slide * slide
-    start = F.col("pane_start")
-    first, last = floor_to(start + (pane - size + slide - 1), slide), floor_to(start, slide)
     dealt = by_stretch(panes.select(*keys, "pane_start", *sums, *([sets] if sets else [])), size, slide, keys, partitions)
-    in_order = Window.partitionBy(*keys, "_stretch").orderBy("pane_start")
-    ahead = in_order.rangeBetween(0, size - pane)
-    rows = dealt.select(*keys, "pane_start", "_stretch", F.lag("pane_start").over(in_order).alias("_before"),
-                        F.collect_list(F.struct("pane_start", *sums)).over(ahead).alias("_panes"),
-                        *([F.collect_list(sets).over(ahead).alias("_sets")] if sets else []),
-                        *([F.sum(sums[0]).over(ahead).alias("_most")] if above is not None else []))
+
+    starts = F.col("_panes") > 0
+    changes = dealt.select("*", F.explode(F.array(F.lit(1), F.lit(-1))).alias("_panes")).select(
+        *keys, "_stretch", "_panes", (F.col("pane_start") + F.when(starts, pane - size).otherwise(pane)).alias("_at"),
+        *[(F.col("_panes") * F.coalesce(F.col(c), F.lit(0))).alias(c) for c in sums],
+        *[F.when(F.col(c).isNull(), 0).otherwise(F.col("_panes")).alias(f"_some_{c}") for c in sums],
+        *([F.when(starts, F.col(sets)).alias(sets)] if sets else []))
+    in_order = Window.partitionBy(*keys, "_stretch").orderBy("_at")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(*keys, "_stretch", "_at", F.lead("_at").over(in_order).alias("_next"),
+                            *[F.sum(c).over(so_far).alias(c) for c in ("_panes", *sums, *(f"_some_{c}" for c in sums))],
+                            *([F.collect_list(sets).over(in_order.rangeBetween(pane - size, 0)).alias(sets)] if sets else []))
+    start_from = floor_to(F.greatest("_at", "_stretch") + (slide - 1), slide)
+    start_to = floor_to(F.least(F.col("_next"), F.col("_stretch") + stretch) - 1, slide)
+    levels = levels.where((F.col("_panes") > 0) & (start_from <= start_to))
     if above is not None:
-        rows = rows.where(F.col("_most") > above)
-    start_from = F.greatest(first, F.col("_stretch"), floor_to("_before", slide) + slide)
-    start_to = F.least(last, F.col("_stretch") + (stretch - slide))
-    starts = F.when(start_from <= start_to, F.sequence(start_from, start_to, F.lit(slide).cast("bigint")))
-    windows = rows.select(*keys, "_panes", *(["_sets"] if sets else []), F.explode(starts).alias("window_start"))
-    windows = windows.withColumn("_panes", F.filter("_panes", lambda p: p["pane_start"] < F.col("window_start") + size))
-    totals = windows.select(*keys, "window_start", *[_total("_panes", c).alias(c) for c in sums], *([F.sort_array(F.array_distinct(
-        F.flatten(F.slice("_sets", 1, F.size("_panes"))))).alias(sets)] if sets else []))
-    return totals if above is None else totals.where(F.col(sums[0]) > above)
-
-
-def _total(rows: str, field: str) -> Column:
-    """The sum of a field over an array of rows, null where all are, as SUM has it."""
-    return F.aggregate(rows, F.lit(None).cast("bigint"), lambda total, row: F.coalesce(total + row[field], total, row[field]))
+        levels = levels.where(F.col(sums[0]) > above)
+    # null where all are, as SUM has it
+    return levels.select(*keys, F.explode(F.sequence(start_from, start_to, F.lit(slide).cast("bigint"))).alias("window_start"),
+                         *[F.when(F.col(f"_some_{c}") > 0, F.col(c)).alias(c) for c in sums],
+                         *([F.sort_array(F.array_distinct(F.flatten(sets))).alias(sets)] if sets else []))
 
 
 def sliding_profiles(df: DataFrame, time_col: str, size: int, slide: int,

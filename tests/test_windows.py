@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsieve.functions.timebuckets import window_starts
-from botsieve.operators.windows import event_time_profiles, sliding_profiles
-from botsieve.plans import detection
+from botsieve.operators.windows import event_time_profiles, sliding_profiles, sliding_totals
+from botsieve.plans import detection, rates
 
 
 def test_window_membership(spark):
@@ -58,3 +58,15 @@ def test_windows_are_not_shuffled(spark, sf0001, capsys, job):
     job(spark, sf0001).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert exchanges and not any("window_start" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("job", [detection.click_rate, rates.transitions])
+def test_totals_gather_no_lists_of_panes(spark, sf0001, capsys, job):
+    job(spark, sf0001).explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
+def test_totals_of_uneven_slides_and_missing_counts(spark):
+    panes = spark.createDataFrame([("a", 0, None), ("a", 10, 2), ("a", 10, 3), ("a", 70, 4)], "ip string, pane_start bigint, n bigint")
+    got = {r.window_start: r.n for r in sliding_totals(panes, 50, 20, ("ip",), ("n",)).collect()}
+    assert got == {-40: None, -20: 5, 0: 5, 40: 4, 60: 4}
